@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from txrisk.functions.codec import decode_messages_frame, prediction_message, validate_requests_frame
 from txrisk.schema import TRANSACTION_COLUMNS
 
-_FEATURE_INPUTS = {
-    "tx_amount": F.lit(0.0),
-    "terminal_id": F.lit(0).cast("bigint"),
-    "tx_datetime": F.lit("1970-01-01T00:00:00Z").cast("timestamp"),
-}
+def _stand_in_inputs() -> dict:
+    """Harmless model inputs for refused rows, whose outputs are nulled anyway."""
+    return {
+        "tx_amount": F.lit(0.0),
+        "terminal_id": F.lit(0).cast("bigint"),
+        "tx_datetime": F.lit("1970-01-01T00:00:00Z").cast("timestamp"),
+    }
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def score_decoded(model: PipelineModel, decoded: DataFrame, keep: list[str]) ->
     inputs = decoded.select(
         ok.alias("_ok"),
         *[F.col(c).alias(f"_k_{c}") for c in keep],
-        *[F.when(ok, F.col(c)).otherwise(stand_in).alias(c) for c, stand_in in _FEATURE_INPUTS.items()],
+        *[F.when(ok, F.col(c)).otherwise(stand_in).alias(c) for c, stand_in in _stand_in_inputs().items()],
     )
     out = model.transform(inputs)
     p = vector_to_array("probability")[1]
