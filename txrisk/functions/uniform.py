@@ -42,6 +42,14 @@ POISSON1_CDF = _poisson1_cdf()
 
 
 def poisson1_count(u) -> Column:
-    """Number of k >= 0 with F(k) <= u: a Poisson(1) draw by inversion of u."""
-    cdf = F.array(*[F.lit(v) for v in POISSON1_CDF])
-    return F.size(F.filter(cdf, lambda c: c <= _col(u))).cast("int")
+    """Number of k >= 0 with F(k) <= u: a Poisson(1) draw by inversion of u.
+
+    A chain of comparisons that stops at the first F(k) above u; most draws
+    end after one or two.
+    """
+    x = _col(u)
+    expr = None
+    for k, v in enumerate(POISSON1_CDF):
+        cond = x < F.lit(v)
+        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
+    return expr.otherwise(F.lit(len(POISSON1_CDF))).cast("int")

@@ -108,7 +108,9 @@ def roc_auc_binned(obs: DataFrame, bins: int = 1000) -> DataFrame:
     )
 
 
-def bootstrap_weights(obs: DataFrame, replicates: int = DEFAULT_BOOTSTRAPS, keep: list[str] | None = None) -> DataFrame:
+def bootstrap_weights(
+    obs: DataFrame, replicates: int = DEFAULT_BOOTSTRAPS, keep: list[str] | None = None, drop_zero: bool = True
+) -> DataFrame:
     """Per-row repeat counts of ``replicates`` Poisson(1) bootstrap resamples.
 
     Weight of an observation in replicate b is the Poisson(1) inverse of
@@ -125,7 +127,9 @@ def bootstrap_weights(obs: DataFrame, replicates: int = DEFAULT_BOOTSTRAPS, keep
     )
     salt = F.concat(F.lit("boot:"), F.col("run_id"), F.lit(":"), F.col("replicate").cast("string"))
     weighted = exploded.withColumn("weight", poisson1_count(uniform(salt, F.col("transaction_id"))))
-    return weighted.where(F.col("weight") > 0).select(
+    if drop_zero:
+        weighted = weighted.where(F.col("weight") > 0)
+    return weighted.select(
         "run_id", F.col("replicate").cast("int").alias("replicate"), "transaction_id", *cols, "weight"
     )
 
@@ -137,7 +141,9 @@ def bootstrap_auc(obs: DataFrame, replicates: int = DEFAULT_BOOTSTRAPS) -> DataF
     and aggregated straight away, so the shuffle holds about B times the
     distinct scores per run rather than B times the rows.
     """
-    weighted = bootstrap_weights(obs, replicates, keep=["probability", "tx_fraud"])
+    # Zero weights add nothing to the sums, so they are not filtered out first
+    # (a filter would be pushed below the projection and hash every row twice).
+    weighted = bootstrap_weights(obs, replicates, keep=["probability", "tx_fraud"], drop_zero=False)
     counts = score_counts(weighted, ["run_id", "replicate"], weight="weight")
     aucs = auc_from_counts(counts, ["run_id", "replicate"])
     grid = obs.select("run_id").distinct().select(
