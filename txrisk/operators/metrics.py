@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.uniform import poisson1_count, uniform
 from txrisk.operators.ranking import running_totals
+from txrisk.session import materialize
 
 DEFAULT_BOOTSTRAPS = 100
 PRECISION_FLOOR = 0.95
@@ -81,7 +82,7 @@ def roc_auc_binned(obs: DataFrame, bins: int = 1000) -> DataFrame:
     """
     counts = score_counts(obs, ["run_id"]).withColumn("n", F.col("pos") + F.col("neg"))
     cum = running_totals(counts, ["run_id"], "probability", ["neg", "n"])
-    totals = counts.groupBy("run_id").agg(
+    totals = cum.groupBy("run_id").agg(
         F.sum("pos").alias("_P"), F.sum("neg").alias("_N"), F.sum("n").alias("_T")
     )
     with_bins = cum.join(totals, "run_id").withColumn(
@@ -183,11 +184,11 @@ def confusion_at_threshold(obs: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def precision_recall_curve(obs: DataFrame) -> DataFrame:
-    """run_id, threshold, flagged, tp, precision, recall at every distinct score."""
-    counts = score_counts(obs, ["run_id"]).withColumn("n", F.col("pos") + F.col("neg"))
+def curve_from_counts(counts: DataFrame) -> DataFrame:
+    """Precision/recall at every distinct score, from ``score_counts`` by run."""
+    counts = counts.withColumn("n", F.col("pos") + F.col("neg"))
     cum = running_totals(counts, ["run_id"], "probability", ["n", "pos"], descending=True)
-    frauds = counts.groupBy("run_id").agg(F.sum("pos").alias("_frauds"))
+    frauds = cum.groupBy("run_id").agg(F.sum("pos").alias("_frauds"))
     flagged, tp = F.col("n_cum"), F.col("pos_cum")
     return cum.join(frauds, "run_id").select(
         "run_id",
@@ -199,14 +200,17 @@ def precision_recall_curve(obs: DataFrame) -> DataFrame:
     )
 
 
-def threshold_at_precision(obs: DataFrame, precision_floor: float = PRECISION_FLOOR) -> DataFrame:
+def precision_recall_curve(obs: DataFrame) -> DataFrame:
+    """run_id, threshold, flagged, tp, precision, recall at every distinct score."""
+    return curve_from_counts(score_counts(obs, ["run_id"]))
+
+
+def best_threshold(curve: DataFrame, precision_floor: float = PRECISION_FLOOR) -> DataFrame:
     """Per run, the cut-off with the highest recall at precision >= the floor.
 
-    Equal recall goes to the higher cut-off; runs where no cut-off qualifies,
-    or without fraud, have no row.  The pick is a per-run ``max`` over a
-    struct, a partial aggregation with no ordering of a whole run.
+    Equal recall goes to the higher cut-off.  The pick is a per-run ``max``
+    over a struct, a partial aggregation with no ordering of a whole run.
     """
-    curve = precision_recall_curve(obs)
     ok = curve.where((F.col("precision") >= precision_floor) & F.col("recall").isNotNull())
     best = ok.groupBy("run_id").agg(
         F.max(F.struct("recall", "threshold", "tp", "flagged", "precision")).alias("b")
@@ -221,18 +225,28 @@ def threshold_at_precision(obs: DataFrame, precision_floor: float = PRECISION_FL
     )
 
 
+def threshold_at_precision(obs: DataFrame, precision_floor: float = PRECISION_FLOOR) -> DataFrame:
+    """Per run, the best cut-off at the precision floor; runs without one have no row."""
+    return best_threshold(precision_recall_curve(obs), precision_floor)
+
+
 def evaluate_holdout(obs: DataFrame, precision_floor: float = PRECISION_FLOOR) -> DataFrame:
-    """Per run: n, n_fraud, exact auc, and the threshold chosen at the precision floor."""
-    counts = obs.groupBy("run_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.count(F.when(F.col("tx_fraud") == 1, 1)).cast("long").alias("n_fraud"),
+    """Per run: n, n_fraud, exact auc, and the threshold chosen at the precision floor.
+
+    The per-score counts are written once and serve the counts, the AUC and
+    the precision/recall walk, so the observations are read one time.
+    """
+    counts = materialize(score_counts(obs, ["run_id"]))
+    sizes = counts.groupBy("run_id").agg(
+        (F.sum("pos") + F.sum("neg")).cast("long").alias("n"),
+        F.sum("pos").cast("long").alias("n_fraud"),
     )
-    auc = roc_auc(obs).select("run_id", "auc")
-    thr = threshold_at_precision(obs, precision_floor).select(
+    auc = auc_from_counts(counts, ["run_id"]).select("run_id", "auc")
+    thr = best_threshold(curve_from_counts(counts), precision_floor).select(
         "run_id", "threshold", "precision", "recall"
     )
     return (
-        counts.join(auc, "run_id", "left")
+        sizes.join(auc, "run_id", "left")
         .join(thr, "run_id", "left")
         .select("run_id", "n", "n_fraud", "auc", "threshold", "precision", "recall")
     )

@@ -89,7 +89,9 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: list[float]) -> DataFr
     """
     v = F.col(value_col)
     values = df.select(v.cast("double").alias("v")).where(v.isNotNull() & ~F.isnan(v))
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    # Distinct values with their counts, written once: both the running ranks
+    # and the total n read them without scanning the input again.
+    counts = materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("c")))
     cum = running_totals(counts, [], "v", ["c"])
     n_df = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n"))
     # Positions needed: floor and ceil of p*(n-1) for every p.
