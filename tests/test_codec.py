@@ -141,3 +141,34 @@ def test_encode_then_decode_round_trip(spark):
     assert [r.accepted for r in sorted(decoded, key=lambda r: r.transaction_id or 0)] in ([True, False, False], [False, False, True])
     good = [r for r in decoded if r.accepted][0]
     assert good.tx_amount == 12.5 and good.tx_fraud_scenario == 2
+
+
+def test_message_lateness_against_brute_force(spark):
+    from txrisk.plans.messages import LATENESS_BUCKETS
+    from txrisk.plans import messages as plans
+
+    broker = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
+    offsets_s = [-30, 0, 59, 60, 3599, 3600, 86399, 86400, 500000]
+    values = [with_(tx_datetime=(broker - dt.timedelta(seconds=s)).strftime("%Y-%m-%dT%H:%M:%SZ")) for s in offsets_s]
+    values.append("not json")
+    rows = [(0, i, broker, "tx-input", None, v.encode()) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    import tempfile, os
+
+    folder = tempfile.mkdtemp(prefix="lateness-")
+    df.write.parquet(os.path.join(folder, "tx_messages.parquet"))
+    got = {r.bucket: r for r in plans.message_lateness(spark, folder).collect()}
+
+    def bucket_of(s):
+        for lo, hi, name in LATENESS_BUCKETS:
+            if (lo is None or s >= lo) and (hi is None or s < hi):
+                return name
+
+    expected = {}
+    for s in offsets_s:
+        expected.setdefault(bucket_of(s), []).append(s)
+    assert set(got) == set(expected)
+    for name, seen in expected.items():
+        assert got[name].records == len(seen)
+        assert got[name].max_lateness_seconds == max(seen)
+        assert got[name].share == pytest.approx(len(seen) / len(offsets_s))

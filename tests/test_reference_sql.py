@@ -43,6 +43,7 @@ CASES = {
     "bootstrap_mean": (evaluation.bootstrap_mean, R.BOOTSTRAP_MEAN),
     "run_params": (history.run_params, R.RUN_PARAMS),
     "champion_from_history": (history.champion_from_history, R.CHAMPION_FROM_HISTORY),
+    "terminal_fraud_profile": (prepared.terminal_fraud_profile, R.TERMINAL_FRAUD_PROFILE),
 }
 
 

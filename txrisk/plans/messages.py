@@ -68,3 +68,47 @@ def replay_transactions(spark: SparkSession, tables: str, cap: int = 400, fracti
     topic = Topic(folder=new_work_dir(spark, "topic"))
     publish(sampling.sample_capped(scan_transactions(spark, tables), fraction, cap), topic)
     return _read_back(spark, topic)
+
+
+LATENESS_BUCKETS = [
+    (None, 0, "early"),
+    (0, 60, "under 1 minute"),
+    (60, 3600, "1 minute to 1 hour"),
+    (3600, 86400, "1 hour to 1 day"),
+    (86400, None, "1 day or more"),
+]
+
+
+def message_lateness(spark: SparkSession, tables: str) -> DataFrame:
+    """How late accepted messages reach the broker, by lateness bucket.
+
+    Lateness is the broker timestamp minus the transaction time, in seconds.
+    One row per bucket present: bucket (its lower bound in seconds is
+    ``bucket_start``), records, share of accepted records, and the largest
+    lateness seen.  Late records matter to any windowed aggregation of the
+    stream: they set how long a watermark must wait.
+    """
+    d = scoring.decode_messages(read_tx_messages(spark, tables)).where(F.col("accepted"))
+    late = F.unix_micros("timestamp") - F.unix_micros("tx_datetime")
+    seconds = F.floor(late / F.lit(1_000_000)).cast("long")
+    bucket, start = None, None
+    for lo, hi, name in LATENESS_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (seconds >= lo)
+        if hi is not None:
+            cond = cond & (seconds < hi)
+        bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
+        lo_value = F.lit(lo if lo is not None else None).cast("long")
+        start = F.when(cond, lo_value) if start is None else start.when(cond, lo_value)
+    tagged = d.select(bucket.alias("bucket"), start.alias("bucket_start"), seconds.alias("lateness_seconds"))
+    per = tagged.groupBy("bucket", "bucket_start").agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.max("lateness_seconds").alias("max_lateness_seconds"),
+    )
+    total = F.broadcast(tagged.agg(F.count(F.lit(1)).alias("_all")))
+    return per.crossJoin(total).select(
+        "bucket", "bucket_start", "records",
+        (F.col("records") / F.col("_all")).alias("share"),
+        "max_lateness_seconds",
+    )

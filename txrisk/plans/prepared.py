@@ -169,6 +169,31 @@ def scale_features(spark: SparkSession, tables: str) -> DataFrame:
     return features.scale_by(f, s).select("transaction_id", "split", "scaled")
 
 
+def terminal_fraud_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Traffic and fraud per terminal over prepared rows.
+
+    One row per terminal: rows, frauds, fraud_rate, fraud_amount and share,
+    its fraction of all prepared rows.  A terminal taking a large part of the
+    traffic is summed per task before the shuffle (partial aggregation), so
+    no task receives its rows; the total is a one-row aggregate broadcast to
+    every task.
+    """
+    rows = prepared_rows(spark, tables)
+    fraud = F.col("tx_fraud") == 1
+    per = rows.groupBy("terminal_id").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count(F.when(fraud, 1)).cast("long").alias("frauds"),
+        F.coalesce(F.sum(F.when(fraud, F.col("tx_amount"))), F.lit(0.0)).alias("fraud_amount"),
+    )
+    total = F.broadcast(rows.agg(F.count(F.lit(1)).alias("_all")))
+    return per.crossJoin(total).select(
+        "terminal_id", "rows", "frauds",
+        (F.col("frauds") / F.col("rows")).alias("fraud_rate"),
+        "fraud_amount",
+        (F.col("rows") / F.col("_all")).alias("share"),
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     """Scheduled cleaning job: ``python -m txrisk.plans.prepared``.
 

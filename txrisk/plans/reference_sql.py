@@ -361,6 +361,19 @@ ORDER BY test_bootstrap_roc_auc DESC, started_at DESC, run_id DESC
 LIMIT 1
 """
 
+TERMINAL_FRAUD_PROFILE = f"""
+WITH {_PREPARED_CTES.strip()},
+per AS (
+  SELECT terminal_id, CAST(count(*) AS BIGINT) AS rows,
+         CAST(count(*) FILTER (WHERE tx_fraud = 1) AS BIGINT) AS frauds,
+         coalesce(sum(tx_amount) FILTER (WHERE tx_fraud = 1), 0.0) AS fraud_amount
+  FROM prepared GROUP BY terminal_id
+)
+SELECT terminal_id, rows, frauds, frauds / rows AS fraud_rate, fraud_amount,
+       rows / (SELECT count(*) FROM prepared) AS share
+FROM per
+"""
+
 BY_QUERY = {
     "scan_transactions": SCAN_TRANSACTIONS,
     "drop_duplicates": DROP_DUPLICATES,
@@ -394,4 +407,5 @@ BY_QUERY = {
     "bootstrap_mean": BOOTSTRAP_MEAN,
     "run_params": RUN_PARAMS,
     "champion_from_history": CHAMPION_FROM_HISTORY,
+    "terminal_fraud_profile": TERMINAL_FRAUD_PROFILE,
 }
