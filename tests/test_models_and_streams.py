@@ -77,12 +77,13 @@ def test_stream_equals_batch_and_restart_adds_only_new_records(spark, tables, fi
 
 def test_landing_splits_records_exactly_once(spark, tables):
     work = tempfile.mkdtemp(prefix="landing-test-")
-    landed, quarantine, ckpt = (os.path.join(work, d) for d in ("landed", "quarantine", "ckpt"))
+    landed, ckpt = (os.path.join(work, d) for d in ("landed", "ckpt"))
     source = Topic(folder=tables, file_pattern="tx_messages.parquet")
-    scorer.start_landing(spark, source, landed, quarantine, ckpt, available_now=True).awaitTermination()
-    scorer.start_landing(spark, source, landed, quarantine, ckpt, available_now=True).awaitTermination()
+    scorer.start_landing(spark, source, landed, ckpt, available_now=True).awaitTermination()
+    scorer.start_landing(spark, source, landed, ckpt, available_now=True).awaitTermination()
     a = scorer.read_landed(spark, landed).select("partition", "offset")
-    b = scorer.read_landed(spark, quarantine).select("partition", "offset")
+    b = scorer.read_quarantine(spark, landed).select("partition", "offset")
+    assert scorer.read_quarantine(spark, landed).where("reason IS NULL OR reason = ''").count() == 0
     total = read_tx_messages(spark, tables).count()
     assert a.count() + b.count() == total
     assert a.union(b).distinct().count() == total

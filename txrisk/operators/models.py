@@ -81,9 +81,9 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) ->
 
 
 def save_model(model: PipelineModel, folder: str, run_id: str) -> str:
-    """Save under ``folder/<run_id>``; returns the model path."""
+    """Save under ``folder/<run_id>`` (which must not exist yet); returns the model path."""
     path = f"{folder.rstrip('/')}/{run_id}"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path
 
 

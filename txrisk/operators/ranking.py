@@ -28,9 +28,6 @@ from txrisk.session import materialize
 _RANGE = "_range"
 
 
-def default_ranges(df: DataFrame) -> int:
-    """Number of ranges: the session's shuffle partition count, sized for the cluster."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def running_totals(
@@ -49,13 +46,11 @@ def running_totals(
     or before its own (ascending, or descending when ``descending``).
     """
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    if num_ranges is None:
-        num_ranges = default_ranges(df)
-    ranged = materialize(
-        df.repartitionByRange(num_ranges, *[F.col(g) for g in group_cols], order).withColumn(
-            _RANGE, F.spark_partition_id()
-        )
-    )
+    keys = [*[F.col(g) for g in group_cols], order]
+    # Without an explicit count the session's shuffle partitions are used and
+    # adaptive execution may merge neighbouring small ranges, keeping the order.
+    parted = df.repartitionByRange(num_ranges, *keys) if num_ranges else df.repartitionByRange(*keys)
+    ranged = materialize(parted.withColumn(_RANGE, F.spark_partition_id()))
     totals = ranged.groupBy(*group_cols, _RANGE).agg(
         *[F.sum(c).alias(f"_t_{c}") for c in sum_cols]
     )

@@ -198,8 +198,10 @@ def main(argv: list[str] | None = None) -> None:
     """Scheduled cleaning job: ``python -m txrisk.plans.prepared``.
 
     Reads the history from ``--tables`` (default ``$TXRISK_TABLES``) and writes
-    the prepared table to ``--output`` (default ``$TXRISK_PREPARED``),
-    replacing its earlier contents, then prints the per-rule report.
+    the prepared table to a new version folder ``prepared-<UTC time>-<id>``
+    below ``--output`` (default ``$TXRISK_PREPARED``), then prints its path
+    and the per-rule report.  Earlier versions are left in place for their
+    readers; a rerun never appends to an existing version.
     """
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--tables", default=os.environ.get("TXRISK_TABLES"))
@@ -207,8 +209,14 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if not args.tables or not args.output:
         parser.error("--tables and --output (or TXRISK_TABLES and TXRISK_PREPARED) are required")
+    import uuid
+    from datetime import datetime, timezone
+
     spark = SparkSession.builder.appName("prepare-transactions").getOrCreate()
-    _, report = run_prepare_job(spark, args.tables, args.output)
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    version = f"{args.output.rstrip('/')}/prepared-{stamp}-{uuid.uuid4().hex[:8]}"
+    _, report = run_prepare_job(spark, args.tables, version)
+    print(version)
     report.orderBy("step", "tx_fraud").show(truncate=False)
 
 

@@ -48,8 +48,8 @@ def flag_stream(spark: SparkSession, tables: str, threshold: float = 0.5) -> Dat
 
 
 def land_messages(spark: SparkSession, tables: str) -> DataFrame:
-    landed, quarantine = new_work_dir(spark, "landed"), new_work_dir(spark, "quarantine")
-    _run(scorer.start_landing(spark, stored_topic(tables), landed, quarantine, new_work_dir(spark, "checkpoint"), available_now=True))
+    landed = new_work_dir(spark, "landed")
+    _run(scorer.start_landing(spark, stored_topic(tables), landed, new_work_dir(spark, "checkpoint"), available_now=True))
     return scorer.read_landed(spark, landed)
 
 

@@ -30,7 +30,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name a shared folder on a cluster"
         )
     root = tempfile.mkdtemp(prefix="txrisk-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
 

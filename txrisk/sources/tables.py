@@ -104,7 +104,8 @@ def write_parquet_replacing(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path``, replacing what was there, and read it back.
 
     Overwrite mode makes a rerun replace the earlier output instead of
-    appending to it.
+    appending to it.  Only pass folders the calling job owns: the jobs here
+    pass folders they created for the run.
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

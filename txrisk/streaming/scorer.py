@@ -4,8 +4,8 @@ Every job reads the input topic from the earliest offset (Kafka, or landed
 record files offline), decodes records strictly, and keeps refused records
 with their raw text and a reason instead of failing.  Progress is recorded in
 an explicit checkpoint folder, so a restart continues after the last committed
-micro-batch: nothing is lost and, with the file sink's commit log or
-idempotent per-batch writes, nothing is written twice.  The model is loaded
+micro-batch: nothing is lost and, with the file sink's commit log, nothing is
+written twice.  The model is loaded
 once when the query is defined; scoring is stateless and shuffle-free.
 """
 
@@ -87,36 +87,42 @@ def start_alerts(
     return _trigger(writer, available_now, interval).start()
 
 
+LANDED_COLUMNS = ["partition", "offset", *TRANSACTION_COLUMNS]
+QUARANTINE_COLUMNS = ["partition", "offset", "timestamp", "raw", "reason"]
+
+
 def start_landing(
-    spark: SparkSession, source: Topic, landed: str, quarantine: str, checkpoint: str,
+    spark: SparkSession, source: Topic, folder: str, checkpoint: str,
     available_now: bool = False, interval: str = "10 seconds",
 ) -> StreamingQuery:
-    """Land accepted records as a typed Parquet table and refused ones in quarantine.
+    """Land every record once: accepted ones typed, refused ones quarantined.
 
-    Each micro-batch is decoded once and written to both outputs under a
-    folder named by its batch id, in overwrite mode: a batch replayed after a
-    failure replaces its own earlier attempt, so every record lands in exactly
-    one output exactly once.
+    One query decodes each micro-batch once and appends it to a Parquet file
+    sink partitioned by ``status`` ('accepted' or 'rejected').  The sink's
+    commit log makes each batch visible exactly once, also after a restart
+    or a replayed batch, and nothing is ever deleted.  Read the two outputs
+    with ``read_landed`` and ``read_quarantine``.
     """
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.persist()
-        decoded.where(F.col("accepted")).select("partition", "offset", *TRANSACTION_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(f"{landed}/batch_id={batch_id}")
-        decoded.where(~F.col("accepted")).select("partition", "offset", "timestamp", "raw", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine}/batch_id={batch_id}")
-        decoded.unpersist()
-
     decoded = decode_messages(read_topic_stream(spark, source))
-    writer = decoded.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    out = decoded.select(
+        *LANDED_COLUMNS, "timestamp", "raw", "reason",
+        F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("status"),
+    )
+    writer = (
+        out.writeStream.format("parquet").option("path", folder)
+        .option("checkpointLocation", checkpoint).partitionBy("status").outputMode("append")
+    )
     return _trigger(writer, available_now, interval).start()
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed (or quarantined) table without its batch folders' column."""
-    return spark.read.parquet(folder).drop("batch_id")
+    """The landed transactions: partition, offset and the nine typed fields."""
+    return spark.read.parquet(folder).where(F.col("status") == "accepted").select(*LANDED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The refused records with their raw text and the reason."""
+    return spark.read.parquet(folder).where(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS)
 
 
 def start_message_copy(spark: SparkSession, source: Topic, sink_folder: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
