@@ -111,7 +111,8 @@ def two_sample_ttest(spark: SparkSession, tables: str, run_old: str | None = Non
     """t-test of the newest scored run's bootstrap AUCs against the oldest's."""
     if run_old is None or run_new is None:
         run_old, run_new = oldest_and_newest_scored_runs(spark, tables)
-    return stats.two_sample_ttest(bootstrap_auc(spark, tables), run_old, run_new)
+    obs = holdout_observations(spark, tables).where(F.col("run_id").isin(run_old, run_new))
+    return stats.two_sample_ttest(metrics.bootstrap_auc(obs), run_old, run_new)
 
 
 def compare_with_champion(
@@ -130,7 +131,9 @@ def compare_with_champion(
     champ = runs.champion_from_history(read_model_runs(spark, tables), experiment, exclude_run=challenger)
     champ_row = champ.select("run_id").first()
     champion = champ_row["run_id"] if champ_row else None
-    boot = bootstrap_auc(spark, tables)
+    runs_needed = [r for r in (champion, challenger) if r is not None]
+    obs = holdout_observations(spark, tables).where(F.col("run_id").isin(*runs_needed))
+    boot = metrics.bootstrap_auc(obs)
     means = metrics.bootstrap_mean(boot)
     ch = F.broadcast(means.where(F.col("run_id") == F.lit(challenger)).select(F.col("mean_auc").alias("challenger_mean")))
     base = spark.range(1).select(
