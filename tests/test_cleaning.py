@@ -5,7 +5,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from txrisk.operators import cleaning
 from txrisk.operators.ranking import exact_quantiles

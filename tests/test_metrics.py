@@ -1,10 +1,8 @@
 """AUC, curves and bootstrap weights against brute force on hand-built scores."""
 
-import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from txrisk.operators import metrics
 from txrisk.operators.ranking import running_totals

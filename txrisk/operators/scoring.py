@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.codec import decode_messages_frame, prediction_message, validate_requests_frame
-from txrisk.schema import TRANSACTION_COLUMNS
 
 def _stand_in_inputs() -> dict:
     """Harmless model inputs for refused rows, whose outputs are nulled anyway."""
