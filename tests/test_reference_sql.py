@@ -44,6 +44,7 @@ CASES = {
     "run_params": (history.run_params, R.RUN_PARAMS),
     "champion_from_history": (history.champion_from_history, R.CHAMPION_FROM_HISTORY),
     "terminal_fraud_profile": (prepared.terminal_fraud_profile, R.TERMINAL_FRAUD_PROFILE),
+    "threshold_cost_curve": (evaluation.threshold_cost_curve, R.THRESHOLD_COST_CURVE),
 }
 
 

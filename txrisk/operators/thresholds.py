@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.timeparts import month_utc
+from txrisk.operators.ranking import running_totals
 
 MONTHLY_BUDGET = 500_000.0
 
@@ -90,3 +91,33 @@ def achieved_amount_recall(obs: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
+
+
+def threshold_cost_curve(obs: DataFrame) -> DataFrame:
+    """Flagged volume against caught and missed fraud amount at every cut-off.
+
+    One row per run and distinct score c: flagged (observations with
+    probability >= c), tp, false_positives, caught_amount (fraud amount
+    flagged) and missed_amount (fraud amount below c).  Observations are
+    collapsed to one row per distinct score, then walked in descending score
+    order with skew-safe running totals.
+    """
+    fraud = F.col("tx_fraud") == 1
+    # Amounts are summed as decimals so caught + missed is exactly the total.
+    amount = F.col("tx_amount").cast("decimal(38,9)")
+    counts = obs.groupBy("run_id", "probability").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.count(F.when(fraud, 1)).cast("long").alias("pos"),
+        F.coalesce(F.sum(F.when(fraud, amount)), F.lit(0).cast("decimal(38,9)")).alias("amount"),
+    )
+    cum = running_totals(counts, ["run_id"], "probability", ["n", "pos", "amount"], descending=True)
+    totals = cum.groupBy("run_id").agg(F.sum("amount").alias("_fraud_amount"))
+    return cum.join(totals, "run_id").select(
+        "run_id",
+        F.col("probability").alias("threshold"),
+        F.col("n_cum").cast("long").alias("flagged"),
+        F.col("pos_cum").cast("long").alias("tp"),
+        (F.col("n_cum") - F.col("pos_cum")).cast("long").alias("false_positives"),
+        F.col("amount_cum").cast("double").alias("caught_amount"),
+        (F.col("_fraud_amount") - F.col("amount_cum")).cast("double").alias("missed_amount"),
+    )

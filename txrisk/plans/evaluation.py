@@ -79,6 +79,11 @@ def threshold_meets_budget(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def threshold_cost_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run and cut-off: flagged volume, frauds caught, caught and missed fraud amount."""
+    return thresholds.threshold_cost_curve(holdout_observations(spark, tables))
+
+
 def encode_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Each stored score as the JSON prediction message, copies included."""
     s = read_holdout_scores(spark, tables)

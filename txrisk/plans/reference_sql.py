@@ -374,6 +374,25 @@ SELECT terminal_id, rows, frauds, frauds / rows AS fraud_rate, fraud_amount,
 FROM per
 """
 
+THRESHOLD_COST_CURVE = f"""
+WITH {_OBS},
+c AS (
+  SELECT run_id, probability, count(*) AS n,
+         count(*) FILTER (WHERE tx_fraud = 1) AS pos,
+         coalesce(sum(CAST(tx_amount AS DECIMAL(38, 9))) FILTER (WHERE tx_fraud = 1), 0) AS amount
+  FROM obs GROUP BY run_id, probability
+),
+w AS (
+  SELECT run_id, probability, sum(n) OVER o AS flagged, sum(pos) OVER o AS tp, sum(amount) OVER o AS caught,
+         sum(amount) OVER (PARTITION BY run_id) AS total
+  FROM c WINDOW o AS (PARTITION BY run_id ORDER BY probability DESC ROWS UNBOUNDED PRECEDING)
+)
+SELECT run_id, probability AS threshold, CAST(flagged AS BIGINT) AS flagged, CAST(tp AS BIGINT) AS tp,
+       CAST(flagged - tp AS BIGINT) AS false_positives, CAST(caught AS DOUBLE) AS caught_amount,
+       CAST(total - caught AS DOUBLE) AS missed_amount
+FROM w
+"""
+
 BY_QUERY = {
     "scan_transactions": SCAN_TRANSACTIONS,
     "drop_duplicates": DROP_DUPLICATES,
@@ -408,4 +427,5 @@ BY_QUERY = {
     "run_params": RUN_PARAMS,
     "champion_from_history": CHAMPION_FROM_HISTORY,
     "terminal_fraud_profile": TERMINAL_FRAUD_PROFILE,
+    "threshold_cost_curve": THRESHOLD_COST_CURVE,
 }
