@@ -101,3 +101,15 @@ def test_same_seed_same_model(spark, tables):
     b = models.score(models.fit_model(fit_part, settings), valid, keep=["transaction_id", "tx_amount"]).collect()
     key = lambda r: (r.transaction_id, r.tx_amount)
     assert [r.probability for r in sorted(a, key=key)] == [r.probability for r in sorted(b, key=key)]
+
+
+def test_fit_does_not_depend_on_input_partitioning(spark, tables):
+    rows = cleaning.prepare(scan_transactions(spark, tables))
+    fit_part, valid = models.tuning_split(rows)
+    settings = models.GbtSettings(max_depth=3, max_iter=4, subsampling_rate=0.7)
+    a = models.fit_model(fit_part.repartition(3), settings)
+    b = models.fit_model(fit_part.repartition(7).orderBy(F.rand(1)), settings)
+    key = lambda r: (r.transaction_id, r.tx_amount)
+    pa = sorted(models.score(a, valid, keep=["transaction_id", "tx_amount"]).collect(), key=key)
+    pb = sorted(models.score(b, valid, keep=["transaction_id", "tx_amount"]).collect(), key=key)
+    assert [r.probability for r in pa] == [r.probability for r in pb]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.uniform import uniform
 from txrisk.operators.features import feature_stages
 from txrisk.operators.metrics import auc_from_counts, score_counts
+from txrisk.schema import TRANSACTION_COLUMNS
 
 DEFAULT_SEED = 42
 
@@ -56,9 +57,23 @@ def model_pipeline(settings: GbtSettings = GbtSettings()) -> Pipeline:
     return Pipeline(stages=[*feature_stages(), settings.classifier()])
 
 
+def stable_layout(df: DataFrame) -> DataFrame:
+    """Rows placed and ordered by their content alone.
+
+    MLlib samples rows per partition (split candidates, subsampling), so the
+    fitted trees depend on which rows sit in which partition and in what
+    order.  Hash-partitioning by id into a fixed number of partitions and
+    sorting within them makes a refit with the same seed give the same model
+    however the input was produced.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [c for c in TRANSACTION_COLUMNS if c in df.columns]
+    return df.repartition(n, "transaction_id").sortWithinPartitions(*keys)
+
+
 def fit_model(train: DataFrame, settings: GbtSettings = GbtSettings()) -> PipelineModel:
     """Fit the chain on labelled rows (``tx_fraud`` 0 or 1)."""
-    labelled = train.withColumn("tx_fraud", F.col("tx_fraud").cast("double"))
+    labelled = stable_layout(train).withColumn("tx_fraud", F.col("tx_fraud").cast("double"))
     return model_pipeline(settings).fit(labelled)
 
 
@@ -159,7 +174,7 @@ def tune_holdout(
     spark = df.sparkSession
     cands = candidates or grid_candidates()
     fit_part, valid_part = tuning_split(df)
-    fit_part = fit_part.cache()
+    fit_part = stable_layout(fit_part).cache()
     valid_part = valid_part.cache()
     families: dict[tuple, list[int]] = {}
     for c in cands:
