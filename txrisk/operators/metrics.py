@@ -120,7 +120,14 @@ def bootstrap_weights(
     depend only on the keys, so they are reproducible on any partitioning.
     """
     cols = keep or []
-    exploded = obs.select(
+    # The fan-out multiplies rows by ``replicates``; spread the observations
+    # over the session's shuffle partitions first, since adaptive execution
+    # may have merged the (small) de-duplicated input into few partitions.
+    # The key is a hash expression so the exchange is not taken for the
+    # de-duplication's own partitioning and dropped.
+    parts = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = obs.repartition(parts, F.xxhash64("run_id", "transaction_id"))
+    exploded = spread.select(
         "run_id",
         "transaction_id",
         *cols,
