@@ -113,4 +113,5 @@ def feature_stages() -> list:
 
 
 def feature_pipeline() -> Pipeline:
+    """The unfitted feature stages (time features, assembly, scaling) as one Pipeline."""
     return Pipeline(stages=feature_stages())

@@ -103,6 +103,7 @@ def save_model(model: PipelineModel, folder: str, run_id: str) -> str:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved chain; it holds only built-in stages, so no package code is needed."""
     return PipelineModel.load(path)
 
 
@@ -225,4 +226,5 @@ def best_candidate(tuning: DataFrame) -> DataFrame:
 
 
 def settings_dict(s: GbtSettings) -> dict:
+    """The settings as a plain dict, for logging them with a run."""
     return asdict(s)

@@ -24,10 +24,12 @@ def with_split(df: DataFrame, train_fraction: float = 0.7, salt: str = SPLIT_SAL
 
 
 def train_rows(df: DataFrame, train_fraction: float = 0.7, salt: str = SPLIT_SALT) -> DataFrame:
+    """Rows on the 'train' side of the split."""
     return df.where(uniform(salt, F.col("transaction_id")) < train_fraction)
 
 
 def test_rows(df: DataFrame, train_fraction: float = 0.7, salt: str = SPLIT_SALT) -> DataFrame:
+    """Rows on the 'test' side of the split."""
     return df.where(uniform(salt, F.col("transaction_id")) >= train_fraction)
 
 

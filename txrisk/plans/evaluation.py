@@ -16,46 +16,57 @@ from txrisk.sources.tables import read_holdout_scores, read_model_runs
 
 
 def holdout_observations(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored holdout scores, one row per (run_id, transaction_id): delivered copies count once."""
     return metrics.observations(read_holdout_scores(spark, tables), extra=["tx_datetime", "tx_amount"])
 
 
 def roc_auc(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact ROC AUC per run (ties count half) with the fraud and non-fraud counts."""
     return metrics.roc_auc(holdout_observations(spark, tables))
 
 
 def roc_auc_binned(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate ROC AUC per run over about a thousand equal-frequency score bins."""
     return metrics.roc_auc_binned(holdout_observations(spark, tables))
 
 
 def bootstrap_resample(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-observation repeat counts of 100 reproducible Poisson bootstrap resamples per run."""
     return metrics.bootstrap_weights(holdout_observations(spark, tables))
 
 
 def bootstrap_auc(spark: SparkSession, tables: str) -> DataFrame:
+    """ROC AUC of each run on each of its 100 bootstrap resamples."""
     return metrics.bootstrap_auc(holdout_observations(spark, tables))
 
 
 def bootstrap_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean bootstrap AUC per run, the figure runs are ranked by."""
     return metrics.bootstrap_mean(bootstrap_auc(spark, tables))
 
 
 def confusion_at_threshold(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
+    """Confusion counts, precision and recall per run when flagging probability >= threshold."""
     return metrics.confusion_at_threshold(holdout_observations(spark, tables), threshold)
 
 
 def precision_recall_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """Precision and recall per run at every distinct score cut-off."""
     return metrics.precision_recall_curve(holdout_observations(spark, tables))
 
 
 def threshold_at_precision(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run, the cut-off with the best recall among those with precision >= 0.95."""
     return metrics.threshold_at_precision(holdout_observations(spark, tables))
 
 
 def evaluate_holdout(spark: SparkSession, tables: str) -> DataFrame:
+    """Model report per run: counts, exact AUC and the cut-off chosen at precision 0.95."""
     return metrics.evaluate_holdout(holdout_observations(spark, tables))
 
 
 def monthly_loss(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
+    """Fraud amount missed per run and UTC month at a threshold, against the monthly loss budget."""
     return thresholds.monthly_loss(holdout_observations(spark, tables), threshold)
 
 

@@ -10,10 +10,12 @@ from txrisk.sources.tables import read_model_runs
 
 
 def run_params(spark: SparkSession, tables: str) -> DataFrame:
+    """Each run's logged tuning parameters as typed columns."""
     return runs.run_params(read_model_runs(spark, tables))
 
 
 def champion_from_history(spark: SparkSession, tables: str, experiment: str = "tx-risk") -> DataFrame:
+    """The best earlier run of the experiment by mean bootstrap AUC, or no row."""
     return runs.champion_from_history(read_model_runs(spark, tables), experiment)
 
 

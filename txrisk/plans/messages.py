@@ -15,21 +15,25 @@ from txrisk.schema import TRANSACTION_COLUMNS
 
 
 def decode_transactions(spark: SparkSession, tables: str) -> DataFrame:
+    """Topic records decoded into typed transactions, each marked accepted or rejected."""
     d = scoring.decode_messages(read_tx_messages(spark, tables))
     return d.select("partition", "offset", "accepted", *TRANSACTION_COLUMNS, "raw")
 
 
 def message_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Topic records that fail decoding, with their raw text and the first failed check."""
     d = scoring.decode_messages(read_tx_messages(spark, tables))
     return d.where(~F.col("accepted")).select("partition", "offset", "timestamp", "raw", "reason")
 
 
 def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Scoring requests validated into typed fields, with a reason for each refusal."""
     v = scoring.validate_requests(read_score_requests(spark, tables))
     return v.select("request_id", "accepted", *TRANSACTION_COLUMNS[:7], "reason")
 
 
 def request_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Scoring requests that fail validation, with their body and the first failed check."""
     v = scoring.validate_requests(read_score_requests(spark, tables))
     return v.where(~F.col("accepted")).select("request_id", "received_at", "body", "reason")
 

@@ -30,18 +30,22 @@ def prepared_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The history with one copy of each distinct row."""
     return cleaning.drop_duplicates(_scan(spark, tables))
 
 
 def drop_missing(spark: SparkSession, tables: str) -> DataFrame:
+    """The history without rows that miss a value or have a NaN amount."""
     return cleaning.drop_missing(_scan(spark, tables))
 
 
 def drop_amount_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """The history without amounts outside the Tukey fences of all amounts."""
     return cleaning.drop_amount_outliers(_scan(spark, tables))
 
 
 def drop_unknown_customer(spark: SparkSession, tables: str) -> DataFrame:
+    """The history without rows of the unknown customer -9999."""
     return cleaning.drop_unknown_customer(_scan(spark, tables))
 
 
@@ -60,6 +64,7 @@ def amount_fences_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows each cleaning rule removes, split by fraud label."""
     return cleaning.cleaning_report(_scan(spark, tables))
 
 
@@ -85,11 +90,13 @@ def write_prepared(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hour_of_day(spark: SparkSession, tables: str) -> DataFrame:
+    """The UTC hour of each transaction."""
     t = features.with_time_features(_scan(spark, tables))
     return t.select("transaction_id", "tx_datetime", "hour")
 
 
 def time_of_day(spark: SparkSession, tables: str) -> DataFrame:
+    """The UTC hour and six-hour bucket of each transaction."""
     t = features.with_time_features(_scan(spark, tables))
     return t.select("transaction_id", "hour", "time_of_day")
 
@@ -100,6 +107,7 @@ def encode_transactions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fraud_rate_by_time_of_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Prepared transactions, frauds, fraud rate and fraud amount per six-hour bucket."""
     t = features.with_time_features(prepared_rows(spark, tables))
     fraud = F.col("tx_fraud") == 1
     agg = t.groupBy("time_of_day").agg(
@@ -118,20 +126,24 @@ def _history_for_budget(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def monthly_fraud_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly transactions and fraud with the recall the loss budget requires; outliers kept."""
     return thresholds.monthly_fraud_totals(_history_for_budget(spark, tables))
 
 
 def required_recall(spark: SparkSession, tables: str) -> DataFrame:
+    """The amount-weighted recall that keeps the worst month's missed fraud within budget."""
     monthly = thresholds.monthly_fraud_totals(_history_for_budget(spark, tables))
     return thresholds.required_recall(monthly)
 
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
+    """The reproducible 70/30 side of each prepared transaction."""
     s = sampling.with_split(prepared_rows(spark, tables))
     return s.select("transaction_id", "tx_fraud", "split")
 
 
 def prepared_split_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and amount on each side of the split, per fraud label."""
     s = sampling.with_split(prepared_rows(spark, tables))
     return s.groupBy("split", "tx_fraud").agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.sum("tx_amount").alias("amount")
@@ -139,10 +151,12 @@ def prepared_split_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sample_capped(spark: SparkSession, tables: str) -> DataFrame:
+    """A 10% pseudo-random sample of the history capped at 400 rows, independent of file order."""
     return sampling.sample_capped(_scan(spark, tables))
 
 
 def one_hot(spark: SparkSession, tables: str) -> DataFrame:
+    """The time-of-day bucket of each prepared transaction as three indicator slots."""
     t = features.with_time_features(prepared_rows(spark, tables))
     return t.select(
         "transaction_id", "time_of_day", features.one_hot_time_of_day(F.col("time_of_day")).alias("ohe")
@@ -150,6 +164,7 @@ def one_hot(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The six-slot feature vector of each prepared transaction."""
     f = features.with_features(prepared_rows(spark, tables))
     return f.select("transaction_id", "tx_fraud", "features")
 
@@ -159,11 +174,13 @@ def _split_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def scaler_stddevs(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-slot sample standard deviations learnt from the training rows."""
     f = _split_features(spark, tables)
     return features.stddev_table(f.where(F.col("split") == "train"))
 
 
 def scale_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Feature vectors divided by the training standard deviations, without centring."""
     f = _split_features(spark, tables)
     s = features.slot_stddevs(f.where(F.col("split") == "train"))
     return features.scale_by(f, s).select("transaction_id", "split", "scaled")

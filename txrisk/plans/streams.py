@@ -28,12 +28,14 @@ def _run(query) -> None:
 
 
 def message_source(spark: SparkSession, tables: str) -> DataFrame:
+    """The input topic streamed from the earliest offset, values as text."""
     sink = new_work_dir(spark, "messages")
     _run(scorer.start_message_copy(spark, stored_topic(tables), sink, new_work_dir(spark, "checkpoint"), available_now=True))
     return spark.read.parquet(sink).select("partition", "offset", "timestamp", "value")
 
 
 def score_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Every topic record scored by the saved model, with prediction messages and rejects."""
     _, model_path = default_model(spark, tables)
     sink = Topic(folder=new_work_dir(spark, "scored"))
     _run(scorer.start_scorer(spark, stored_topic(tables), model_path, sink, new_work_dir(spark, "checkpoint"), available_now=True))
@@ -41,6 +43,7 @@ def score_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def flag_stream(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
+    """Streamed alerts: accepted records whose fraud probability reaches the threshold."""
     _, model_path = default_model(spark, tables)
     sink = new_work_dir(spark, "alerts")
     _run(scorer.start_alerts(spark, stored_topic(tables), model_path, threshold, sink, new_work_dir(spark, "checkpoint"), available_now=True))
@@ -48,12 +51,14 @@ def flag_stream(spark: SparkSession, tables: str, threshold: float = 0.5) -> Dat
 
 
 def land_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """The typed transaction table landed from the topic, exactly once per record."""
     landed = new_work_dir(spark, "landed")
     _run(scorer.start_landing(spark, stored_topic(tables), landed, new_work_dir(spark, "checkpoint"), available_now=True))
     return scorer.read_landed(spark, landed)
 
 
 def prediction_sink(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored scores streamed out as prediction messages, parsed back from the sink."""
     sink = Topic(name="tx-predictions", folder=new_work_dir(spark, "predictions"))
     _run(scorer.start_prediction_sink(spark, tables, "holdout_scores.parquet", sink, new_work_dir(spark, "checkpoint"), available_now=True))
     msgs = spark.read.parquet(sink.folder)
@@ -70,6 +75,7 @@ def prediction_sink(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_precision_recall(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:
+    """Running precision and recall of the stream scorer against labels in the messages."""
     _, model_path = default_model(spark, tables)
     name = scorer.new_query_name("precision_monitor")
     _run(scorer.start_precision_monitor(spark, stored_topic(tables), model_path, threshold, name, new_work_dir(spark, "checkpoint"), available_now=True))

@@ -44,6 +44,7 @@ def _memo(spark: SparkSession, tables: str, what: str, build):
 
 
 def train_and_test(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """The prepared table's 'train' and 'test' sides."""
     prep = prepared_rows(spark, tables)
     return sampling.train_rows(prep), sampling.test_rows(prep)
 
@@ -118,11 +119,13 @@ def tuned(spark: SparkSession, tables: str, subset: str = "prepared"):
 
 
 def tune_holdout(spark: SparkSession, tables: str) -> DataFrame:
+    """Validation AUC of each of the 18 grid candidates and the chosen one."""
     table, _, _ = tuned(spark, tables)
     return table
 
 
 def best_candidate(spark: SparkSession, tables: str) -> DataFrame:
+    """The grid candidate with the best validation AUC."""
     table, _, _ = tuned(spark, tables)
     return models.best_candidate(table)
 

@@ -24,6 +24,7 @@ from txrisk.schema import (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of the Parquet table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -85,18 +86,22 @@ def scan_transactions(spark: SparkSession, folder: str, name: str = "tx_raw") ->
 
 
 def read_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored holdout scores, conformed to their declared types."""
     return conform(read_table(spark, folder, "holdout_scores"), HOLDOUT_SCORES_SCHEMA)
 
 
 def read_model_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored run history, conformed to its declared types."""
     return conform(read_table(spark, folder, "model_runs"), RUN_HISTORY_SCHEMA)
 
 
 def read_tx_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored topic records, conformed to Kafka's record layout."""
     return conform(read_table(spark, folder, "tx_messages"), MESSAGE_SCHEMA)
 
 
 def read_score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored scoring requests, conformed to their declared types."""
     return conform(read_table(spark, folder, "score_requests"), REQUEST_TABLE_SCHEMA)
 
 

@@ -189,6 +189,7 @@ def start_precision_monitor(
 
 
 def precision_from_counts(counts: DataFrame) -> DataFrame:
+    """Precision and recall from the monitor's four counters."""
     tp, flagged, frauds = F.col("tp"), F.col("flagged"), F.col("frauds")
     return counts.select(
         "labelled", "frauds", "flagged", "tp",
@@ -198,4 +199,5 @@ def precision_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def new_query_name(prefix: str) -> str:
+    """A fresh name for an in-memory streaming table."""
     return f"{prefix}_{uuid.uuid4().hex}"
