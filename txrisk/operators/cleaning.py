@@ -17,9 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collections.abc import Callable
+
 from txrisk.operators.ranking import exact_quantiles
 from txrisk.schema import TRANSACTION_COLUMNS, UNKNOWN_CUSTOMER
 
+# Writes a DataFrame once (for example as Parquet in a work folder) and
+# returns it read back, so later steps do not recompute it.
+Stage = Callable[[DataFrame], DataFrame]
+
 DEFAULT_FENCE_K = 1.5
 
 
@@ -112,14 +118,18 @@ def drop_amount_outliers(
 RULES = ["duplicates", "missing", "outliers", "unknown_customer"]
 
 
-def clean_stages(raw: DataFrame, k: float = DEFAULT_FENCE_K) -> dict[str, DataFrame]:
+def clean_stages(raw: DataFrame, k: float = DEFAULT_FENCE_K, stage: Stage | None = None) -> dict[str, DataFrame]:
     """The table after each rule, keyed by rule name, plus ``raw``.
 
     The outlier fences are computed once over the rows the first two rules
-    leave and shared by every later use.
+    leave and shared by every later use.  With ``stage``, those rows are
+    written once: the quartiles read only their amounts and the output reads
+    them again, instead of de-duplicating the history twice.
     """
     deduped = drop_duplicates(raw)
     complete = drop_missing(deduped, TRANSACTION_COLUMNS)
+    if stage is not None:
+        complete = stage(complete)
     fences = amount_fences(complete, k)
     trimmed = drop_amount_outliers(complete, fences=fences)
     known = drop_unknown_customer(trimmed)
@@ -132,12 +142,12 @@ def clean_stages(raw: DataFrame, k: float = DEFAULT_FENCE_K) -> dict[str, DataFr
     }
 
 
-def prepare(raw: DataFrame, k: float = DEFAULT_FENCE_K) -> DataFrame:
+def prepare(raw: DataFrame, k: float = DEFAULT_FENCE_K, stage: Stage | None = None) -> DataFrame:
     """The prepared table: the four rules applied in order."""
-    return clean_stages(raw, k)["unknown_customer"]
+    return clean_stages(raw, k, stage)["unknown_customer"]
 
 
-def cleaning_report(raw: DataFrame, k: float = DEFAULT_FENCE_K) -> DataFrame:
+def cleaning_report(raw: DataFrame, k: float = DEFAULT_FENCE_K, stage: Stage | None = None) -> DataFrame:
     """Rows each rule removes, per fraud label (0, 1 or null): twelve rows.
 
     One shuffle groups identical rows and counts their copies; each distinct
@@ -146,6 +156,8 @@ def cleaning_report(raw: DataFrame, k: float = DEFAULT_FENCE_K) -> DataFrame:
     the one result row is unpivoted to step, rule, tx_fraud, rows_dropped.
     """
     copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if stage is not None:
+        copies = stage(copies)
     complete = drop_missing(copies.drop("_copies"), TRANSACTION_COLUMNS)
     fences = F.broadcast(
         amount_fences(complete, k).select(

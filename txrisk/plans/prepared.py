@@ -24,9 +24,22 @@ def scan_transactions(spark: SparkSession, tables: str) -> DataFrame:
     return _scan(spark, tables)
 
 
+def work_stage(spark: SparkSession, name: str):
+    """A stage that writes a table once to a new work folder and reads it back."""
+
+    def stage(df: DataFrame) -> DataFrame:
+        return write_parquet_replacing(df, new_work_dir(spark, name))
+
+    return stage
+
+
 def prepared_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """The four cleaning rules applied in order to the whole history."""
-    return cleaning.prepare(_scan(spark, tables))
+    """The four cleaning rules applied in order to the whole history.
+
+    The de-duplicated, complete rows are written once to a work folder, so the
+    history is scanned and shuffled once for both the quartiles and the rows.
+    """
+    return cleaning.prepare(_scan(spark, tables), stage=work_stage(spark, "deduplicated"))
 
 
 def drop_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,7 +78,7 @@ def amount_fences_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, tables: str) -> DataFrame:
     """Rows each cleaning rule removes, split by fraud label."""
-    return cleaning.cleaning_report(_scan(spark, tables))
+    return cleaning.cleaning_report(_scan(spark, tables), stage=work_stage(spark, "row-copies"))
 
 
 def run_prepare_job(spark: SparkSession, tables: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -74,8 +87,9 @@ def run_prepare_job(spark: SparkSession, tables: str, output: str) -> tuple[Data
     Returns the prepared table as read back and the per-rule report.
     """
     raw = _scan(spark, tables)
-    written = write_parquet_replacing(cleaning.prepare(raw), output)
-    return written, cleaning.cleaning_report(raw)
+    prepared = cleaning.prepare(raw, stage=work_stage(spark, "deduplicated"))
+    written = write_parquet_replacing(prepared, output)
+    return written, cleaning.cleaning_report(raw, stage=work_stage(spark, "row-copies"))
 
 
 def prepare_transactions(spark: SparkSession, tables: str) -> DataFrame:
