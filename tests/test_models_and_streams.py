@@ -87,3 +87,35 @@ def test_landing_splits_records_exactly_once(spark, tables):
     total = read_tx_messages(spark, tables).count()
     assert a.count() + b.count() == total
     assert a.union(b).distinct().count() == total
+
+
+def test_equal_request_values_score_equally(spark, fitted):
+    # Made-up request bodies: the same transaction written in different text forms.
+    from txrisk.operators.scoring import score_decoded, validate_requests
+
+    model, _ = fitted
+    bodies = [
+        '{"transaction_id": 7, "tx_datetime": "2026-05-01T17:30:00", "customer_id": 10, "terminal_id": 1002173, "tx_amount": 276.65, "tx_time_seconds": 5, "tx_time_days": 0}',
+        '{"transaction_id": "7", "tx_datetime": "2026-05-01 20:30:00+03:00", "customer_id": 10.0, "terminal_id": "1002173", "tx_amount": "276.65", "tx_time_seconds": 5, "tx_time_days": 0, "tx_fraud": 1}',
+        '{"transaction_id": 7, "tx_datetime": "2026-05-01T17:30:00.000Z", "customer_id": 10, "terminal_id": 1002173.0, "tx_amount": 276.650, "tx_time_seconds": 5, "tx_time_days": 0, "note": "x"}',
+    ]
+    import datetime as dt
+
+    req = spark.createDataFrame([(i, dt.datetime(2026, 5, 1), b) for i, b in enumerate(bodies)], "request_id bigint, received_at timestamp, body string")
+    scored = score_decoded(model, validate_requests(req), ["request_id", "accepted"]).collect()
+    assert all(r.accepted for r in scored)
+    assert len({r.probability for r in scored}) == 1
+
+
+def test_alerts_are_the_scored_rows_above_threshold(spark, tables, fitted):
+    model, path = fitted
+    records = read_tx_messages(spark, tables)
+    scored = scored_messages(model, records).where("status = 'scored'")
+    threshold = scored.approxQuantile("probability", [0.5], 0.0)[0]
+    work = tempfile.mkdtemp(prefix="alerts-test-")
+    source = Topic(folder=tables, file_pattern="tx_messages.parquet")
+    scorer.start_alerts(spark, source, path, threshold, os.path.join(work, "out"), os.path.join(work, "ckpt"), available_now=True).awaitTermination()
+    alerts = spark.read.parquet(os.path.join(work, "out")).select("partition", "offset")
+    expected = scored.where(F.col("probability") >= threshold).select("partition", "offset")
+    assert alerts.count() > 0
+    assert alerts.exceptAll(expected).count() == 0 and expected.exceptAll(alerts).count() == 0
