@@ -111,3 +111,10 @@ def test_bootstrap_auc_equals_weighted_brute_force(spark):
         w = {r.transaction_id: r.weight for r in weights if r.replicate == b}
         expanded = [(p, y) for _, i, p, y in rows for _ in range(w.get(i, 0))]
         assert aucs[b] == pytest.approx(brute_auc(expanded), abs=1e-12)
+
+
+def test_running_totals_keep_null_groups(spark):
+    rows = [(None, 1, 2), (None, 2, 3), ("a", 1, 5)]
+    df = spark.createDataFrame(rows, "g string, v int, c int")
+    got = sorted((r.g or "", r.v, r.c_cum) for r in running_totals(df, ["g"], "v", ["c"], num_ranges=2).collect())
+    assert got == [("", 1, 2), ("", 2, 5), ("a", 1, 5)]

@@ -28,8 +28,6 @@ from txrisk.session import materialize
 _RANGE = "_range"
 
 
-
-
 def running_totals(
     df: DataFrame,
     group_cols: list[str],
@@ -58,8 +56,8 @@ def running_totals(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        *group_cols,
-        _RANGE,
+        *[F.col(g).alias(f"_g_{g}") for g in group_cols],
+        F.col(_RANGE).alias("_g_range"),
         *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_o_{c}") for c in sum_cols],
     )
     within = Window.partitionBy(*group_cols, _RANGE).orderBy(order).rowsBetween(
@@ -68,7 +66,11 @@ def running_totals(
     local = ranged.select(
         "*", *[F.sum(c).over(within).alias(f"_l_{c}") for c in sum_cols]
     )
-    joined = local.join(offsets, on=[*group_cols, _RANGE], how="inner")
+    # Null-safe keys: a null group is a group like any other, never dropped.
+    cond = F.col(_RANGE) == F.col("_g_range")
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    joined = local.join(offsets, cond, how="inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"_o_{c}") + F.col(f"_l_{c}")).alias(f"{c}{suffix}") for c in sum_cols],
