@@ -81,3 +81,12 @@ def test_cleaning_report_accounts_for_every_row(spark):
     by = {(r.step, r.tx_fraud): r.rows_dropped for r in rep}
     assert by[(1, 0)] == 1 and by[(2, 1)] == 1 and by[(3, 1)] == 1 and by[(4, 0)] == 1
     assert by[(2, None)] == 1
+
+
+def test_prepare_with_report_matches_separate_runs(spark):
+    rows = [row(1, 10.0), row(1, 10.0), row(2, None, fraud=1), row(3, 1e6, fraud=1), row(4, 11.0, customer=-9999),
+            row(5, 12.0, fraud=None), row(6, 9.0), row(7, 10.5), row(8, 10.0, customer=None)]
+    df = frame(spark, rows)
+    prepared, report = cleaning.prepare_with_report(df)
+    assert sorted(prepared.collect()) == sorted(cleaning.prepare(df).collect())
+    assert sorted(report.collect(), key=str) == sorted(cleaning.cleaning_report(df).collect(), key=str)

@@ -147,6 +147,34 @@ def prepare(raw: DataFrame, k: float = DEFAULT_FENCE_K, stage: Stage | None = No
     return clean_stages(raw, k, stage)["unknown_customer"]
 
 
+def row_copies(raw: DataFrame) -> DataFrame:
+    """One row per distinct row with ``_copies``, the number of times it occurs.
+
+    A single shuffle with map-side pre-aggregation: a row repeated very many
+    times arrives at its reducer as one partial count per task.
+    """
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def prepare_with_report(
+    raw: DataFrame, k: float = DEFAULT_FENCE_K, stage: Stage | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The prepared table and the per-rule report from one grouping of the history.
+
+    The distinct rows with their copy counts are computed once (and written
+    once with ``stage``); the prepared rows are the distinct rows that pass
+    rules 2 to 4, and the report counts what each rule removes.
+    """
+    copies = row_copies(raw)
+    if stage is not None:
+        copies = stage(copies)
+    deduped = copies.drop("_copies")
+    complete = drop_missing(deduped, TRANSACTION_COLUMNS)
+    fences = amount_fences(complete, k)
+    prepared = drop_unknown_customer(drop_amount_outliers(complete, fences=fences))
+    return prepared, _report_from_copies(copies, fences)
+
+
 def cleaning_report(raw: DataFrame, k: float = DEFAULT_FENCE_K, stage: Stage | None = None) -> DataFrame:
     """Rows each rule removes, per fraud label (0, 1 or null): twelve rows.
 
@@ -155,14 +183,16 @@ def cleaning_report(raw: DataFrame, k: float = DEFAULT_FENCE_K, stage: Stage | N
     aggregation (partial per task) sums the removals per rule and label, and
     the one result row is unpivoted to step, rule, tx_fraud, rows_dropped.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = row_copies(raw)
     if stage is not None:
         copies = stage(copies)
     complete = drop_missing(copies.drop("_copies"), TRANSACTION_COLUMNS)
+    return _report_from_copies(copies, amount_fences(complete, k))
+
+
+def _report_from_copies(copies: DataFrame, fence_row: DataFrame) -> DataFrame:
     fences = F.broadcast(
-        amount_fences(complete, k).select(
-            F.col("lower").alias("_lower"), F.col("upper").alias("_upper")
-        )
+        fence_row.select(F.col("lower").alias("_lower"), F.col("upper").alias("_upper"))
     )
     missing = F.lit(False)
     for c in TRANSACTION_COLUMNS:

@@ -87,9 +87,9 @@ def run_prepare_job(spark: SparkSession, tables: str, output: str) -> tuple[Data
     Returns the prepared table as read back and the per-rule report.
     """
     raw = _scan(spark, tables)
-    prepared = cleaning.prepare(raw, stage=work_stage(spark, "deduplicated"))
+    prepared, report = cleaning.prepare_with_report(raw, stage=work_stage(spark, "row-copies"))
     written = write_parquet_replacing(prepared, output)
-    return written, cleaning.cleaning_report(raw, stage=work_stage(spark, "row-copies"))
+    return written, report
 
 
 def prepare_transactions(spark: SparkSession, tables: str) -> DataFrame:
