@@ -162,21 +162,28 @@ def tune_holdout(
     candidates: list[dict] | None = None,
     seed: int = DEFAULT_SEED,
     parallelism: int = 6,
+    stage=None,
 ) -> tuple[DataFrame, PipelineModel, dict]:
     """Score every candidate by validation AUC on one 80/20 split, refit the best on all rows.
 
     Candidates sharing depth and subsampling rate differ only in tree count,
     so one fit with the largest count serves them all through its tree
     prefixes: the 18-candidate grid needs 6 fits, run ``parallelism`` at a time
-    on the same cached fitting part.  Returns the tuning table (grid_index,
+    on the same fitting part.  Returns the tuning table (grid_index,
     max_depth, max_iter, subsampling_rate, auc, chosen), the refitted model and
     the chosen candidate; ties go to the lowest grid_index.
+
+    ``stage`` writes a table once and returns it read back (for example to
+    Parquet in the shared work folder), so the parts survive a lost executor
+    without recomputing their input; without it they are cached.
     """
     spark = df.sparkSession
     cands = candidates or grid_candidates()
     fit_part, valid_part = tuning_split(df)
-    fit_part = stable_layout(fit_part).cache()
-    valid_part = valid_part.cache()
+    if stage is not None:
+        fit_part, valid_part = stage(stable_layout(fit_part), "fit"), stage(valid_part, "valid")
+    else:
+        fit_part, valid_part = stable_layout(fit_part).cache(), valid_part.cache()
     families: dict[tuple, list[int]] = {}
     for c in cands:
         families.setdefault((c["max_depth"], c["subsampling_rate"]), []).append(c["max_iter"])
@@ -189,8 +196,9 @@ def tune_holdout(
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = dict(pool.map(run, list(families)))
-    fit_part.unpersist()
-    valid_part.unpersist()
+    if stage is None:
+        fit_part.unpersist()
+        valid_part.unpersist()
     aucs = [results[(c["max_depth"], c["subsampling_rate"])][c["max_iter"]] for c in cands]
     ranked = [(a if a is not None else float("-inf"), -c["grid_index"]) for c, a in zip(cands, aucs)]
     best_i = max(range(len(cands)), key=lambda i: ranked[i])

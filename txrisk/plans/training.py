@@ -22,7 +22,7 @@ from txrisk.operators import metrics, models, runs, sampling
 from txrisk.plans.prepared import prepared_rows
 from txrisk.schema import RUN_HISTORY_SCHEMA
 from txrisk.session import new_work_dir
-from txrisk.sources.tables import read_model_runs
+from txrisk.sources.tables import read_model_runs, write_parquet_replacing
 
 _lock = threading.Lock()
 _fitted: dict[tuple, object] = {}
@@ -113,7 +113,12 @@ def tuned(spark: SparkSession, tables: str, subset: str = "prepared"):
         rows = prepared_rows(spark, tables)
         if subset == "train":
             rows = sampling.train_rows(rows)
-        return models.tune_holdout(rows)
+        folder = new_work_dir(spark, "tuning")
+
+        def stage(df: DataFrame, name: str) -> DataFrame:
+            return write_parquet_replacing(df, f"{folder}/{name}")
+
+        return models.tune_holdout(rows, stage=stage)
 
     return _memo(spark, tables, f"tuned-{subset}", build)
 
