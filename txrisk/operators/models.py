@@ -57,16 +57,22 @@ def model_pipeline(settings: GbtSettings = GbtSettings()) -> Pipeline:
     return Pipeline(stages=[*feature_stages(), settings.classifier()])
 
 
-def stable_layout(df: DataFrame) -> DataFrame:
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def stable_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
     """Rows placed and ordered by their content alone.
 
     MLlib samples rows per partition (split candidates, subsampling), so the
     fitted trees depend on which rows sit in which partition and in what
-    order.  Hash-partitioning by id into a fixed number of partitions and
-    sorting within them makes a refit with the same seed give the same model
-    however the input was produced.
+    order.  Hash-partitioning by id into a number of partitions set by the
+    row count, and sorting within them, makes a refit with the same seed give
+    the same model however the input was produced.  Each boosting level is a
+    Spark job over all partitions, so small inputs get few partitions and
+    large ones up to ``spark.sql.shuffle.partitions``.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = max(1, min(cap, -(-df.count() // rows_per_partition)))
     keys = [c for c in TRANSACTION_COLUMNS if c in df.columns]
     return df.repartition(n, "transaction_id").sortWithinPartitions(*keys)
 
