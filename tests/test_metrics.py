@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from txrisk.operators import metrics
 from txrisk.operators.ranking import running_totals
@@ -118,3 +119,17 @@ def test_running_totals_keep_null_groups(spark):
     df = spark.createDataFrame(rows, "g string, v int, c int")
     got = sorted((r.g or "", r.v, r.c_cum) for r in running_totals(df, ["g"], "v", ["c"], num_ranges=2).collect())
     assert got == [("", 1, 2), ("", 2, 5), ("a", 1, 5)]
+
+
+def test_exact_auc_equals_mllib_without_binning(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rng = random.Random(21)
+    rows = [("r", i, round(rng.random() * (1.4 if i % 9 == 0 else 1.0), 2), 1 if i % 9 == 0 else 0) for i in range(3000)]
+    df = obs(spark, rows)
+    ours = metrics.roc_auc(df).first().auc
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
+    )
+    theirs = evaluator.evaluate(df.select("probability", F.col("tx_fraud").cast("double").alias("label")))
+    assert ours == pytest.approx(theirs, abs=1e-12)
