@@ -57,7 +57,7 @@ def model_pipeline(settings: GbtSettings = GbtSettings()) -> Pipeline:
     return Pipeline(stages=[*feature_stages(), settings.classifier()])
 
 
-ROWS_PER_TRAINING_PARTITION = 200_000
+ROWS_PER_TRAINING_PARTITION = 50_000
 
 
 def stable_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
