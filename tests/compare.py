@@ -10,12 +10,20 @@ import duckdb
 TABLES = ["tx_raw", "holdout_scores", "model_runs", "tx_messages", "score_requests"]
 
 
-def duckdb_rows(folder: str, sql: str) -> list[tuple]:
+def _connection(folder: str):
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return [tuple(r) for r in con.sql(sql).fetchall()]
+    return con
+
+
+def duckdb_rows(folder: str, sql: str) -> list[tuple]:
+    return [tuple(r) for r in _connection(folder).sql(sql).fetchall()]
+
+
+def duckdb_columns(folder: str, sql: str) -> list[str]:
+    return list(_connection(folder).sql(sql).columns)
 
 
 def _norm(v):

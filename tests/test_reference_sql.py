@@ -6,7 +6,7 @@ hours and months are taken in UTC whatever the session says.
 
 import pytest
 
-from tests.compare import assert_same_rows, duckdb_rows
+from tests.compare import assert_same_rows, duckdb_columns, duckdb_rows
 from txrisk.plans import evaluation, history, prepared
 from txrisk.plans import reference_sql as R
 
@@ -55,8 +55,9 @@ def test_every_reference_has_a_case():
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference(spark, tables, name):
     plan, sql = CASES[name]
-    got = plan(spark, tables).collect()
-    assert_same_rows(got, duckdb_rows(tables, sql))
+    df = plan(spark, tables)
+    assert df.columns == duckdb_columns(tables, sql)
+    assert_same_rows(df.collect(), duckdb_rows(tables, sql))
 
 
 @pytest.mark.parametrize(
