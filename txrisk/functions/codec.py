@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.schema import TRANSACTION_COLUMNS
+from txrisk.schema import REQUEST_COLUMNS, TRANSACTION_COLUMNS
 
 # ISO-8601 date and time: 'T' or space, optional fraction, optional Z or +hh:mm.
 ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
@@ -241,7 +241,7 @@ def validate_requests_frame(df: DataFrame, text_col: str, keep: list[str]) -> Da
     tx_datetime an ISO-8601 string.  Adds ``accepted``, ``reason`` and the
     seven fields (integers as bigint, null when refused) to ``keep``.
     """
-    names = TRANSACTION_COLUMNS[:7]
+    names = REQUEST_COLUMNS
     staged = _parsed(df, text_col, names, "body")
     cols = []
     for n in names:

@@ -8,7 +8,6 @@ all zeros), so a model fitted on data without some bucket still accepts it.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,7 +110,3 @@ def feature_stages() -> list:
         StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True),
     ]
 
-
-def feature_pipeline() -> Pipeline:
-    """The unfitted feature stages (time features, assembly, scaling) as one Pipeline."""
-    return Pipeline(stages=feature_stages())

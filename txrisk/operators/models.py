@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -238,7 +238,3 @@ def best_candidate(tuning: DataFrame) -> DataFrame:
         .select("grid_index", "max_depth", "max_iter", "subsampling_rate", "auc")
     )
 
-
-def settings_dict(s: GbtSettings) -> dict:
-    """The settings as a plain dict, for logging them with a run."""
-    return asdict(s)

@@ -11,7 +11,7 @@ from txrisk.plans.training import default_model
 from txrisk.session import new_work_dir
 from txrisk.sources.tables import read_score_requests, read_tx_messages, scan_transactions
 from txrisk.sources.topics import Topic, read_written_messages, write_messages
-from txrisk.schema import TRANSACTION_COLUMNS
+from txrisk.schema import REQUEST_COLUMNS, TRANSACTION_COLUMNS
 
 
 def decode_transactions(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,7 +29,7 @@ def message_rejects(spark: SparkSession, tables: str) -> DataFrame:
 def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Scoring requests validated into typed fields, with a reason for each refusal."""
     v = scoring.validate_requests(read_score_requests(spark, tables))
-    return v.select("request_id", "accepted", *TRANSACTION_COLUMNS[:7], "reason")
+    return v.select("request_id", "accepted", *REQUEST_COLUMNS, "reason")
 
 
 def request_rejects(spark: SparkSession, tables: str) -> DataFrame:

@@ -19,7 +19,6 @@ TRANSACTION_COLUMNS = [f.name for f in TRANSACTION_SCHEMA.fields]
 
 # The seven fields a scoring request or message must carry; labels are optional.
 REQUEST_COLUMNS = TRANSACTION_COLUMNS[:7]
-LABEL_COLUMNS = ["tx_fraud", "tx_fraud_scenario"]
 
 # Marker the exporting system writes when the paying customer is unknown.
 UNKNOWN_CUSTOMER = -9999
