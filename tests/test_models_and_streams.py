@@ -34,6 +34,9 @@ def test_saved_model_scores_identically(spark, tables, fitted):
     assert [r.probability for r in sorted(a, key=key)] == [r.probability for r in sorted(b, key=key)]
     assert all(0.0 <= r.probability <= 1.0 for r in a)
     assert all((r.prediction == 1.0) == (r.margin > 0) for r in a)
+    import math
+
+    assert all(abs(r.probability - 1 / (1 + math.exp(-2 * r.margin))) < 1e-12 for r in a)
 
 
 def test_tree_prefix_equals_shorter_model(spark, tables):
