@@ -122,3 +122,53 @@ def test_alerts_are_the_scored_rows_above_threshold(spark, tables, fitted):
     expected = scored.where(F.col("probability") >= threshold).select("partition", "offset")
     assert alerts.count() > 0
     assert alerts.exceptAll(expected).count() == 0 and expected.exceptAll(alerts).count() == 0
+
+
+def _parse_tree(text):
+    """Nested (feature, threshold, left, right) or leaf value from a tree's debug text."""
+    lines = [ln.strip() for ln in text.strip().splitlines()[1:]]
+    pos = 0
+
+    def node():
+        nonlocal pos
+        line = lines[pos]
+        pos += 1
+        if line.startswith("Predict:"):
+            return float(line.split(":")[1])
+        head = line[len("If (feature "):-1]
+        feature, _, threshold = head.split(" ", 2)
+        assert _ == "<="
+        left = node()
+        assert lines[pos].startswith("Else")
+        pos += 1
+        right = node()
+        return (int(feature), float(threshold), left, right)
+
+    return node()
+
+
+def _walk(tree, x):
+    while isinstance(tree, tuple):
+        feature, threshold, left, right = tree
+        tree = left if x[feature] <= threshold else right
+    return tree
+
+
+def test_scores_equal_a_plain_python_walk_of_the_trees(spark, tables, fitted):
+    import datetime as dt
+    import math
+
+    model, _ = fitted
+    scaler, gbt = model.stages[2], model.stages[-1]
+    std = list(scaler.std)
+    trees = [_parse_tree(t.toDebugString) for t in gbt.trees]
+    rows = sampling.test_rows(cleaning.prepare(scan_transactions(spark, tables))).limit(60)
+    scored = models.score(model, rows, keep=rows.columns).collect()
+    for r in scored:
+        # Collected timestamps are naive local times of this process.
+        hour = dt.datetime.fromtimestamp(r.tx_datetime.timestamp(), tz=dt.timezone.utc).hour
+        raw = [r.tx_amount, float(r.terminal_id), float(hour)] + [1.0 if hour // 6 == i else 0.0 for i in range(3)]
+        x = [v / s if s else 0.0 for v, s in zip(raw, std)]
+        margin = sum(w * _walk(t, x) for w, t in zip(gbt.treeWeights, trees))
+        assert r.margin == pytest.approx(margin, abs=1e-9)
+        assert r.probability == pytest.approx(1 / (1 + math.exp(-2 * margin)), abs=1e-12)
