@@ -172,3 +172,12 @@ def test_scores_equal_a_plain_python_walk_of_the_trees(spark, tables, fitted):
         margin = sum(w * _walk(t, x) for w, t in zip(gbt.treeWeights, trees))
         assert r.margin == pytest.approx(margin, abs=1e-9)
         assert r.probability == pytest.approx(1 / (1 + math.exp(-2 * margin)), abs=1e-12)
+
+
+def test_stored_topic_as_folder_of_parts(spark, tables):
+    from txrisk.plans import streams
+
+    folder = tempfile.mkdtemp(prefix="parts-")
+    read_tx_messages(spark, tables).repartition(3).write.parquet(os.path.join(folder, "tx_messages.parquet"))
+    got = streams.message_source(spark, folder)
+    assert got.count() == read_tx_messages(spark, tables).count()

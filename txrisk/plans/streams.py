@@ -7,6 +7,8 @@ an ``availableNow`` trigger, then returns what its sink holds.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,24 @@ from txrisk.sources.topics import Topic
 from txrisk.streaming import scorer
 
 
+def _stored_table_source(tables: str, name: str) -> tuple[str, str | None]:
+    """(folder, file pattern) under which a stream finds the stored table ``name``.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as one Parquet file is picked out of the tables folder by
+    its file name.
+    """
+    path = f"{tables.rstrip('/')}/{name}.parquet"
+    local = path[len("file:"):] if path.startswith("file:") else (None if "://" in path else path)
+    if local is not None and os.path.isdir(local):
+        return path, None
+    return tables, f"{name}.parquet"
+
+
 def stored_topic(tables: str) -> Topic:
     """The stored input topic: the ``tx_messages`` table of the folder."""
-    return Topic(name="tx-input", folder=tables, file_pattern="tx_messages.parquet")
+    folder, pattern = _stored_table_source(tables, "tx_messages")
+    return Topic(name="tx-input", folder=folder, file_pattern=pattern)
 
 
 def _run(query) -> None:
@@ -60,7 +77,8 @@ def land_messages(spark: SparkSession, tables: str) -> DataFrame:
 def prediction_sink(spark: SparkSession, tables: str) -> DataFrame:
     """Stored scores streamed out as prediction messages, parsed back from the sink."""
     sink = Topic(name="tx-predictions", folder=new_work_dir(spark, "predictions"))
-    _run(scorer.start_prediction_sink(spark, tables, "holdout_scores.parquet", sink, new_work_dir(spark, "checkpoint"), available_now=True))
+    folder, pattern = _stored_table_source(tables, "holdout_scores")
+    _run(scorer.start_prediction_sink(spark, folder, pattern, sink, new_work_dir(spark, "checkpoint"), available_now=True))
     msgs = spark.read.parquet(sink.folder)
     parsed = F.from_json(
         F.col("value"),
