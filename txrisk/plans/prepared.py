@@ -243,7 +243,9 @@ def main(argv: list[str] | None = None) -> None:
     import uuid
     from datetime import datetime, timezone
 
-    spark = SparkSession.builder.appName("prepare-transactions").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("prepare-transactions").config("spark.ui.enabled", "false").getOrCreate()
+    )
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     version = f"{args.output.rstrip('/')}/prepared-{stamp}-{uuid.uuid4().hex[:8]}"
     _, report = run_prepare_job(spark, args.tables, version)

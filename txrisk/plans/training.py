@@ -268,7 +268,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if not (args.tables and args.history and args.models):
         parser.error("--tables, --history and --models are required")
-    spark = SparkSession.builder.appName(f"tx-risk-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tx-risk-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     history = runs.RunHistory(spark, args.history)
     if args.job == "train":
         rec = run_training_job(spark, args.tables, history, args.models, args.experiment)
