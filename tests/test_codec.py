@@ -172,3 +172,11 @@ def test_message_lateness_against_brute_force(spark):
         assert got[name].records == len(seen)
         assert got[name].max_lateness_seconds == max(seen)
         assert got[name].share == pytest.approx(len(seen) / len(offsets_s))
+
+
+def test_reason_names_the_first_failed_check(spark):
+    bad = json.dumps({k: v for k, v in GOOD.items() if k != "transaction_id"} | {"tx_datetime": "2026-02-30T00:00:00Z"})
+    got = decode_messages(message_frame(spark, [bad, "{}", "[]"])).orderBy("offset").collect()
+    assert got[0].reason == "missing transaction_id"
+    assert got[1].reason == "missing transaction_id"
+    assert got[2].reason == "value is not a JSON object"

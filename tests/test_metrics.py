@@ -133,3 +133,16 @@ def test_exact_auc_equals_mllib_without_binning(spark):
     )
     theirs = evaluator.evaluate(df.select("probability", F.col("tx_fraud").cast("double").alias("label")))
     assert ours == pytest.approx(theirs, abs=1e-12)
+
+
+def test_achieved_amount_recall_brute_force(spark):
+    from txrisk.operators.thresholds import achieved_amount_recall
+
+    rows = [("r", 1, 0.9, 1, 100.0), ("r", 2, 0.4, 1, 300.0), ("r", 3, 0.8, 0, 50.0),
+            ("s", 4, 0.2, 0, 10.0), ("t", 5, 0.7, 1, 20.0)]
+    df = spark.createDataFrame(rows, "run_id string, transaction_id bigint, probability double, tx_fraud int, tx_amount double")
+    thr = spark.createDataFrame([("r", 0.5), ("s", 0.1)], "run_id string, threshold double")
+    got = {r.run_id: r for r in achieved_amount_recall(df, thr).collect()}
+    assert got["r"].achieved_recall == pytest.approx(100.0 / 400.0)
+    assert got["s"].achieved_recall is None
+    assert got["t"].threshold is None and got["t"].achieved_recall is None
