@@ -8,7 +8,7 @@ import json
 
 import pytest
 
-from txrisk.functions.codec import encode_transaction_value
+from txrisk.functions.codec import encode_transaction_value, validate_requests_frame
 from txrisk.operators.scoring import decode_messages, validate_requests
 from txrisk.schema import MESSAGE_SCHEMA, TRANSACTION_SCHEMA
 
@@ -180,3 +180,17 @@ def test_reason_names_the_first_failed_check(spark):
     assert got[0].reason == "missing transaction_id"
     assert got[1].reason == "missing transaction_id"
     assert got[2].reason == "value is not a JSON object"
+
+
+def test_nothing_may_follow_the_object(spark):
+    # Bodies made up for the test: one good request with various endings.
+    good = (
+        '{"transaction_id": 1, "tx_datetime": "2026-05-01T10:00:00", "customer_id": 2, "terminal_id": 3,'
+        ' "tx_amount": 4.5, "tx_time_seconds": 5, "tx_time_days": 6}'
+    )
+    bodies = [good, f" {good} \n", f"{good} garbage", good + good, f"{good}]", f"{good}}}", f"{good},{good}"]
+    bodies.append(good.replace(": 2,", ': "2\\n",'))
+    rows = [(i, None, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "request_id bigint, received_at timestamp, body string")
+    got = validate_requests_frame(df, "body", ["request_id"]).collect()
+    assert {r.request_id for r in got if r.accepted} == {0, 1}

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from txrisk.schema import REQUEST_COLUMNS, TRANSACTION_COLUMNS
 
 # ISO-8601 date and time: 'T' or space, optional fraction, optional Z or +hh:mm.
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 _INT32_MIN, _INT32_MAX = -(2**31), 2**31 - 1
 _JSON_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -97,8 +97,17 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
 
 
 def _parsed(df: DataFrame, text_col: str, names: list[str], what: str) -> DataFrame:
-    """Stage the parse: the document once, each field's sub-value and JSON type once."""
-    doc = F.try_parse_json(F.col(text_col))
+    """Stage the parse: the document once, each field's sub-value and JSON type once.
+
+    The parser ignores what follows the first value, so the text must also parse
+    inside an object and inside an array: trailing text breaks at least one.
+    """
+    text = F.col(text_col)
+    alone = (
+        F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    )
+    doc = F.when(alone, F.try_parse_json(text))
     staged = df.withColumn("_doc", doc)
     staged = staged.select(
         "*", *[F.variant_get(F.col("_doc"), f"$.{n}", "variant").alias(f"_v_{n}") for n in names]

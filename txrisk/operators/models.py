@@ -68,11 +68,10 @@ def stable_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PAR
     order.  Hash-partitioning by id into a number of partitions set by the
     row count, and sorting within them, makes a refit with the same seed give
     the same model however the input was produced.  Each boosting level is a
-    Spark job over all partitions, so small inputs get few partitions and
-    large ones up to ``spark.sql.shuffle.partitions``.
+    Spark job over all partitions, so small inputs get few partitions.  No
+    session setting takes part, so every cluster fits the same model.
     """
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    n = max(1, min(cap, -(-df.count() // rows_per_partition)))
+    n = max(1, -(-df.count() // rows_per_partition))
     keys = [c for c in TRANSACTION_COLUMNS if c in df.columns]
     return df.repartition(n, "transaction_id").sortWithinPartitions(*keys)
 
