@@ -20,10 +20,10 @@ from txrisk.llm.vectors import usable
 
 SAMPLE_ROWS = 20_000  # most rows the centroids are fitted on; every row is indexed
 LISTS = 64
-PROBES = 32
+PROBES = 48
 COLUMNS = 16
 # Width of the abandoning test in standard errors of a partial distance.
-CONFIDENCE = 2.1
+CONFIDENCE = 3.0
 BLOCK_ROWS = 4096
 
 
