@@ -2,7 +2,7 @@
 
 import xxhash
 
-from txrisk.llm.simhash import near_duplicates
+from txrisk.llm.simhash import distinct_documents, near_duplicates
 
 
 def plain(text):
@@ -28,3 +28,10 @@ def test_groups_match_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [(3, "a b c d"), (1, "A b c D"), (1, "other words entirely"), (1, "other words entirely"), (None, "x y z"), (None, "x Y z"), (4, None), (5, "")]
+    kept = distinct_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted(((r.doc_id, (r.text or "").lower()) for r in kept.collect()), key=str)
+    assert got == [(1, "a b c d"), (1, "other words entirely"), (4, ""), (None, "x y z")]

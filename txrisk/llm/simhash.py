@@ -52,7 +52,7 @@ def fingerprint(text: str | None) -> int:
 def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         bits = np.array([fingerprint(t) for t in batch["text"]], dtype=np.int64)
-        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "bits": bits})
+        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"], "bits": bits})
 
 
 def similar_fingerprints(prints: DataFrame) -> DataFrame:
@@ -97,6 +97,20 @@ def smallest_reachable(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
             return labels
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, text ``digest``, fingerprint ``bits`` and group ``label`` of every row.
+
+    A label is the group's smallest id and, as rows may repeat an id or have
+    none, the fingerprint it belongs to.
+    """
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    prints = materialize(texts.mapInPandas(_fingerprints, "doc_id long, digest long, bits long"))
+    nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
+    label = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "bits")
+    nodes = materialize(nodes.select("bits", label.alias("label")))
+    return prints.join(smallest_reachable(nodes, similar_fingerprints(nodes)), "bits")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Each document's ``fingerprint`` and the smallest ``doc_id`` of its group.
 
@@ -104,18 +118,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     other.  Repeated rows stay repeated, extra columns are ignored, and an
     empty table gives no rows.  A group of null ids only has a null id.
     """
-    prints = materialize(
-        docs.select("doc_id", "text").mapInPandas(_fingerprints, "doc_id long, bits long")
-    )
-    nodes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("label")))
-    labels = smallest_reachable(nodes, similar_fingerprints(nodes))
-    return prints.join(labels, "bits").select(
+    return _grouped(docs).select(
         "doc_id",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        F.col("label").alias("component_id"),
+        F.col("label.doc_id").alias("component_id"),
     )
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` per group of near duplicates: the one with the smallest id."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest"))
+    chosen = _grouped(docs).groupBy("label").agg(first.alias("first"))
+    chosen = chosen.select(F.col("first.doc_id").alias("first_id"), F.col("first.digest").alias("first_digest"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("first_digest"))
+    return rows.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "digest"]).select("doc.*")
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all stored documents."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
