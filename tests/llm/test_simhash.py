@@ -2,7 +2,7 @@
 
 import xxhash
 
-from txrisk.llm.simhash import distinct_documents, near_duplicates
+from txrisk.llm.simhash import distinct_documents, linked_groups, near_duplicates
 
 
 def plain(text):
@@ -35,3 +35,17 @@ def test_one_document_of_each_group_stays(spark):
     kept = distinct_documents(spark.createDataFrame(rows, "doc_id long, text string"))
     got = sorted(((r.doc_id, (r.text or "").lower()) for r in kept.collect()), key=str)
     assert got == [(1, "a b c d"), (1, "other words entirely"), (4, ""), (None, "x y z")]
+
+
+def test_links_between_groups_are_found(spark):
+    # One chain of fingerprints three bits apart, among many others near its middle.
+    chain = [0]
+    for i in range(0, 60, 3):
+        chain.append(chain[-1] | 0b111 << i)
+    crowd = [chain[10] ^ (1 << i) ^ (1 << j) for i in range(40, 62) for j in range(i)]
+    values = sorted({v - (1 << 64) if v >> 63 else v for v in chain + crowd + [0x5555555555555555]})
+    nodes = spark.createDataFrame([(v, (v,)) for v in values], "bits long, label struct<bits:long>")
+    got = {r.bits: r.label.bits for r in linked_groups(nodes).collect()}
+    assert set(got) == set(values)
+    assert {got[v] for v in chain + crowd} == {0}
+    assert got[0x5555555555555555] == 0x5555555555555555

@@ -16,13 +16,14 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.session import materialize
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+HUBS = 4  # drawn from each bucket
 SEED = 42
 # Offset and width of the five bit blocks of a fingerprint.
 BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
@@ -55,25 +56,58 @@ def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "digest": batch["digest"], "bits": bits})
 
 
-def similar_fingerprints(prints: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct ``bits`` that differ in at most MAX_BITS bits."""
+def _blocks(prints: DataFrame) -> DataFrame:
+    """Each distinct ``bits`` under its ten block pairs (``key``), with its distances ``near`` to the pivots."""
     keys = []
     for i, chosen in enumerate(combinations(BLOCKS, 2)):
         parts = [F.shiftrightunsigned("bits", at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in chosen]
         keys.append(F.lit(i * (1 << 26)) + parts[0] * (1 << 13) + parts[1])
     near = F.array(*[F.bit_count(F.col("bits").bitwiseXOR(F.lit(p))).cast("byte") for p in PIVOTS])
-    keyed = prints.select("bits", near.alias("near"), F.explode(F.array(*keys)).alias("key"))
-    left = keyed.select("key", F.col("bits").alias("a"), F.col("near").alias("near_a"))
-    right = keyed.select("key", F.col("bits").alias("b"), F.col("near").alias("near_b"))
-    apart = F.array_max(F.zip_with("near_a", "near_b", lambda x, y: F.abs(x - y)))
-    return (
-        left.join(right, "key")
-        .where(F.col("a") < F.col("b"))
-        .where(apart <= MAX_BITS)
-        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-        .select("a", "b")
-        .distinct()
-    )
+    return prints.select("bits", near.alias("near"), F.explode(F.array(*keys)).alias("key"))
+
+
+def _similar(a: Column, near_a: Column, b: Column, near_b: Column) -> Column:
+    """Whether two fingerprints differ in at most MAX_BITS bits; pivot distances discard most that do not."""
+    apart = F.array_max(F.zip_with(near_a, near_b, lambda x, y: F.abs(x - y)))
+    return (apart <= MAX_BITS) & (F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS)
+
+
+def _hub_links(blocks: DataFrame) -> DataFrame:
+    """Links between fingerprints and the few hubs drawn from each bucket: at most HUBS per member."""
+    drawn = [F.min(F.struct(F.xxhash64("bits", F.lit(i)).alias("draw"), "bits", "near")) for i in range(HUBS)]
+    hubs = blocks.groupBy("key").agg(F.count("*").alias("members"), F.array(*drawn).alias("hubs")).where("members > 1")
+
+    def linked(hub: Column) -> Column:
+        return (hub["bits"] != F.col("bits")) & _similar(F.col("bits"), F.col("near"), hub["bits"], hub["near"])
+
+    found = F.array_distinct(F.transform(F.filter("hubs", linked), lambda hub: hub["bits"]))
+    return blocks.join(hubs, "key").select(F.col("bits").alias("a"), F.explode(found).alias("b")).distinct()
+
+
+def _group_links(blocks: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of different groups that hold similar fingerprints; a bucket with one group only is not searched."""
+    members = blocks.join(groups.select("bits", F.col("label.bits").alias("group")), "bits")
+    mixed = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    members = members.join(mixed.select("key"), "key", "left_semi")
+    a, b = members.alias("a"), members.alias("b")
+    similar = _similar(F.col("a.bits"), F.col("a.near"), F.col("b.bits"), F.col("b.near"))
+    both = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & similar)
+    return both.select(F.col("a.group").alias("a"), F.col("b.group").alias("b")).distinct()
+
+
+def linked_groups(nodes: DataFrame) -> DataFrame:
+    """The smallest ``label`` that each of the distinct ``bits`` reaches over similar fingerprints.
+
+    Hubs first join most of a bucket at a cost that grows with its members, not
+    their pairs.  Then only fingerprints of different groups are compared, so
+    no link between groups is lost.  A label's ``bits`` are those of its own node.
+    """
+    blocks = _blocks(nodes)
+    groups = smallest_reachable(nodes, _hub_links(blocks))
+    heads = groups.select(F.col("label.bits").alias("bits"), "label").distinct()
+    joined = smallest_reachable(heads, _group_links(blocks, groups))
+    joined = joined.select(F.col("bits").alias("head"), F.col("label").alias("smallest"))
+    return groups.join(joined, F.col("label.bits") == F.col("head")).select("bits", F.col("smallest").alias("label"))
 
 
 def smallest_reachable(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -108,7 +142,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
     label = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "bits")
     nodes = materialize(nodes.select("bits", label.alias("label")))
-    return prints.join(smallest_reachable(nodes, similar_fingerprints(nodes)), "bits")
+    return prints.join(linked_groups(nodes), "bits")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
