@@ -76,7 +76,8 @@ def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
     cosine = F.aggregate(F.zip_with("unit_a", "unit_b", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     found = left.join(right, "key").where(F.col("a") != F.col("b")).where(cosine >= MIN_COSINE)
     pairs = materialize(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = smallest_reachable(same.select("bits", F.col("bits").alias("label")), pairs)
+    groups = smallest_reachable(same.select("bits", F.struct("bits").alias("label")), pairs)
+    groups = groups.select("bits", F.col("label.bits").alias("label"))
     ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     others = (
         ends.join(same.select(F.col("bits").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("others"))

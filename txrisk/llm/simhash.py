@@ -111,23 +111,23 @@ def linked_groups(nodes: DataFrame) -> DataFrame:
 
 
 def smallest_reachable(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The smallest ``label`` that each node (``bits``) reaches over ``pairs``."""
+    """The smallest ``label`` that each node (``bits``) reaches over ``pairs``.
+
+    A label is a struct that holds the ``bits`` of its own node.  In each round a
+    node takes the smallest label of its neighbours and of its label's node, so
+    labels travel twice as far from round to round.
+    """
+    none = F.lit(None).cast(nodes.schema["label"].dataType).alias("had")
     links = materialize(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    links = links.select("a", "b", none)
     labels = nodes
     while True:
-        offered = (
-            links.join(labels, links["b"] == labels["bits"])
-            .groupBy("a")
-            .agg(F.min("label").alias("offer"))
-        )
-        step = labels.join(offered, labels["bits"] == offered["a"], "left").select(
-            "bits",
-            F.least("label", "offer").alias("label"),
-            (~F.least("label", "offer").eqNullSafe(F.col("label"))).alias("moved"),
-        )
-        step = materialize(step)
+        asked = links.unionByName(labels.select(F.col("bits").alias("a"), F.col("label.bits").alias("b"), F.col("label").alias("had")))
+        found = asked.join(labels, asked["b"] == labels["bits"]).groupBy("a")
+        step = found.agg(F.min("label").alias("label"), F.max("had").alias("had"))
+        step = materialize(step.select(F.col("a").alias("bits"), "label", (F.col("label") != F.col("had")).alias("moved")))
         labels = step.select("bits", "label")
-        if step.where("moved").isEmpty():
+        if not step.agg(F.bool_or("moved")).first()[0]:
             return labels
 
 
