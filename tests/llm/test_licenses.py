@@ -1,6 +1,9 @@
 """License notices in short texts made up for the test."""
 
-from txrisk.llm.licenses import license_notices
+import re
+
+from txrisk.llm.license_rules import signature_rules
+from txrisk.llm.licenses import detect, license_notices
 
 
 def test_notices(spark):
@@ -20,3 +23,24 @@ def test_notices(spark):
     assert got[3] == (5, 0, None, None, "", "", 0.0)
     assert got[4] == got[5] == (0, 0, None, None, "", "", 0.0)
     assert got[None][1] == 1
+
+
+def test_every_rule_is_reached_through_its_keyword():
+    # A plain search without keywords and suppression sees the same labels where only one license is named.
+    cases = {
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "GNU Lesser General Public License, version 2.1 or later": "gpl,lgpl-2.1",
+        "GNU Affero General Public License v3": "agpl-3.0,gpl",
+        "the Mozilla Public License 2.0": "mpl-2.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": "cc-by-nc-sa",
+        "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
+        "we admit a license to permit commerce": "",
+    }
+    assert {text: detect(text)[5] for text in cases} == cases
+
+
+def test_rules_are_many_and_hold_their_keywords():
+    rules = signature_rules()
+    assert len(rules) > 180 and len(set(rules)) == len(rules)
+    # No rule could match a text that lacks its keyword.
+    assert [k for _, k, body in rules if k not in re.sub(r"[()?]", "", body) and k not in body] == []

@@ -11,36 +11,18 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.llm.license_rules import signature_rules
+
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Priority order: label, keyword, expression over words joined by single spaces.
-RULES = [
-    ("agpl", "affero", r"(gnu )?affero general public license( version \d( \d)?)?"),
-    ("lgpl", "lesser", r"(gnu )?lesser general public license( version \d( \d)?)?"),
-    ("gpl-3.0", "general public", r"(gnu )?general public license (version|v) ?3( 0)?"),
-    ("gpl-2.0", "general public", r"(gnu )?general public license (version|v) ?2( 0)?"),
-    ("gpl-3.0", "gpl", r"gpl ?v?3( 0)?( only| or later)?"),
-    ("gpl-2.0", "gpl", r"gpl ?v?2( 0)?( only| or later)?"),
-    ("apache-2.0", "apache", r"apache (software )?license( version)? 2( 0)?"),
-    ("apache-2.0", "apache", r"spdx license identifier apache 2 0"),
-    ("mit", "mit", r"(the )?mit license"),
-    ("mit", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "isc", r"(the )?isc license"),
-    ("bsd", "bsd", r"(\d clause )?bsd( \d clause)? license"),
-    ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
-    ("mpl-2.0", "mozilla", r"mozilla public license( version| v)? 2( 0)?"),
-    ("epl", "eclipse", r"eclipse public license"),
-    ("unlicense", "public domain", r"released into the public domain"),
-    ("cc0", "cc0", r"cc0( 1 0)?"),
-    ("cc-by-nc-sa", "cc by", r"cc by nc sa( \d \d)?"),
-    ("cc-by-nc-nd", "cc by", r"cc by nc nd( \d \d)?"),
-    ("cc-by-nc", "cc by", r"cc by nc( \d \d)?"),
-    ("cc-by-sa", "cc by", r"cc by sa( \d \d)?"),
-    ("cc-by-nd", "cc by", r"cc by nd( \d \d)?"),
-]
-_RULES = [(label, keyword, re.compile(rf"(?<= ){body}(?= )")) for label, keyword, body in RULES]
+_RULES = [(label, keyword, re.compile(rf"(?<= ){body}(?= )")) for label, keyword, body in signature_rules()]
+_KEYWORDS = ahocorasick.Automaton()
+for _, _keyword, _ in _RULES:
+    _KEYWORDS.add_word(_keyword, _keyword)
+_KEYWORDS.make_automaton()
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = {c: c + 32 for c in range(65, 91)}
 SCHEMA = (
@@ -55,8 +37,9 @@ def detect(text: str | None) -> tuple:
     line = f" {' '.join(words)} "
     base = [(m.start(), label) for phrase, label in BASE.items() for m in re.finditer(rf"(?= {phrase} )", line)]
     found: list[tuple[int, int, str]] = []
-    for label, keyword, rule in _RULES:
-        if keyword in line:
+    present = {keyword for _, keyword in _KEYWORDS.iter(line)}
+    for label, keyword, rule in _RULES if present else ():
+        if keyword in present:
             spans = [(m.start(), m.end(), label) for m in rule.finditer(line)]
             found += [s for s in spans if not any(a <= s[0] and s[1] <= b for a, b, _ in found)]
     places = [line.count(" ", 0, at) for at in (min(base)[0], max(base)[0])] if base else [None, None]
