@@ -92,13 +92,12 @@ def test_prepare_with_report_matches_separate_runs(spark):
     assert sorted(report.collect(), key=str) == sorted(cleaning.cleaning_report(df).collect(), key=str)
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_exact_quantiles_both_paths_agree(spark, limit):
+def test_exact_quantiles_with_ties_and_without_rows(spark):
     values = list(np.random.default_rng(9).integers(0, 50, size=400).astype(float)) + [7.5, 7.5, 1e9]
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = exact_quantiles(df, "v", probs, single_task_limit=limit).first()
+    got = exact_quantiles(df, "v", probs).first()
     for i, p in enumerate(probs):
         assert got[f"q{i}"] == pytest.approx(float(np.quantile(values, p)), abs=1e-12)
-    empty = exact_quantiles(df.where("v < 0"), "v", probs, single_task_limit=limit).first()
+    empty = exact_quantiles(df.where("v < 0"), "v", probs).first()
     assert empty.n == 0 and empty.q0 is None

@@ -1,6 +1,7 @@
 """Column functions: UTC time parts, pseudo-random numbers, Student's t."""
 
 import datetime as dt
+import math
 
 import duckdb
 import pytest
@@ -58,6 +59,16 @@ def test_student_p_values(spark, t, df, p):
     assert got == pytest.approx(p, abs=1e-9)
 
 
+@pytest.mark.parametrize("df", [100_000, 1_000_000, 50_000_000])
+@pytest.mark.parametrize("t", [0.5, 1.7, 3.5])
+def test_student_p_for_many_degrees_of_freedom(spark, t, df):
+    # The normal tail with the first correction for a finite number of degrees.
+    density = math.exp(-t * t / 2) / math.sqrt(2 * math.pi)
+    expected = math.erfc(t / math.sqrt(2)) + t * (t * t + 1) * density / (2 * df)
+    got = spark.createDataFrame([(t, df)], "t double, df long").select(student_t_two_sided_p("t", "df")).first()[0]
+    assert got == pytest.approx(expected, abs=1e-9)
+
+
 def test_student_p_keeps_precision_in_the_tail(spark):
     got = spark.createDataFrame([(24.2167, 198)], "t double, df long").select(student_t_two_sided_p("t", "df")).first()[0]
     assert 1e-62 < got < 1e-59

@@ -1,88 +1,70 @@
 """Two-sided p-value of Student's t distribution as a Spark column.
 
-With theta = atan(|t| / sqrt(df)) and c = cos^2(theta) = df / (df + t^2), the
-finite series of Abramowitz and Stegun 26.7.3 (odd df) and 26.7.4 (even df)
-give A(t | df) = 1 - p:
-
-* even df = 2m: A = sin(theta) * sum_{j < m} a_j c^j, a_0 = 1,
-  a_{j+1} = a_j * (2j + 1) / (2j + 2)
-* odd df = 2m + 1: A = 2/pi * (theta + sin(theta) cos(theta) * sum_{j < m} b_j c^j),
-  b_0 = 1, b_{j+1} = b_j * (2j + 2) / (2j + 3)
-
-Both infinite series sum to the whole (sin(theta) * sum_j a_j c^j = 1 and
-theta + sin(theta) cos(theta) * sum_j b_j c^j = pi/2), so p is also the tail
-from j = m on.  ``1 - A`` is used while p is not small; below 1e-3 the tail is
-summed directly, which keeps full relative precision for tiny p-values.
-Beyond ``NORMAL_LIMIT_DF`` degrees of freedom the normal limit is used.
+With x = df / (df + t^2) the p-value is the regularised incomplete beta function
+I_x(df / 2, 1 / 2), which a continued fraction gives for every df.  It converges
+fast below x = (a + 1) / (a + b + 2); above, 1 - I_{1-x}(b, a) is used.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NORMAL_LIMIT_DF = 1_000_000
-_MAX_TAIL_TERMS = 200_000
-_PI = 3.141592653589793
+_SHIFT = 20
+# Gamma(z + 1/2) / (Gamma(z) sqrt(z)) in falling powers of z, for large z.
+_GAMMA_RATIO = [1, -1 / 8, 1 / 128, 5 / 1024, -21 / 32768, -399 / 262144, 869 / 4194304]
+_SQRT_PI = 1.7724538509055159
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _head_and_tail(start: Column, extra: Column, c: Column, even: bool) -> Column:
-    """Struct (head, tail): sums of the series terms before ``start`` and from it on."""
-    init = F.struct(
-        F.lit(1.0).alias("term"), F.lit(0.0).alias("head"), F.lit(0.0).alias("tail")
-    )
+def _gamma_ratio(a: Column) -> Column:
+    """Gamma(a + 1/2) / Gamma(a), from the series at ``a + _SHIFT``."""
+    z = a + _SHIFT
+    series = F.lit(0.0)
+    for factor in reversed(_GAMMA_RATIO):
+        series = series / z + factor
+    ratio = F.sqrt(z) * series
+    for i in range(_SHIFT):
+        ratio = ratio * (a + i) / (a + i + 0.5)
+    return ratio
 
-    def step(acc, j):
-        jd = j.cast("double")
-        ratio = (2 * jd + 1) / (2 * jd + 2) if even else (2 * jd + 2) / (2 * jd + 3)
-        before = j < start
-        return F.struct(
-            (acc["term"] * c * ratio).alias("term"),
-            F.when(before, acc["head"] + acc["term"]).otherwise(acc["head"]).alias("head"),
-            F.when(before, acc["tail"]).otherwise(acc["tail"] + acc["term"]).alias("tail"),
-        )
 
-    n = start + extra
-    seq = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(seq, init, step)
+def _fraction(a: Column, b: Column, x: Column, steps: Column) -> Column:
+    """The continued fraction of the incomplete beta function, by Lentz's method."""
+    first = 1 / (1 - (a + b) * x / (a + 1))
+    start = F.struct(
+        a.alias("a"), b.alias("b"), x.alias("x"), F.lit(1.0).alias("c"), first.alias("d"), first.alias("h")
+    )
 
+    def advance(s: Column, factor: Column) -> Column:
+        c, d = 1 + factor / s["c"], 1 / (1 + factor * s["d"])
+        return F.struct(s["a"].alias("a"), s["b"].alias("b"), s["x"].alias("x"), c.alias("c"), d.alias("d"), (s["h"] * c * d).alias("h"))
 
-def _normal_two_sided(z: Column) -> Column:
-    # A&S 26.2.17 upper tail of the standard normal, |error| < 7.5e-8.
-    t = 1.0 / (1.0 + 0.2316419 * z)
-    poly = t * (
-        0.319381530
-        + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429)))
-    )
-    return 2 * F.exp(-z * z / 2) / F.lit(2.5066282746310002) * poly
+    def step(s: Column, i: Column) -> Column:
+        m = F.floor(i / 2).cast("double")
+        even = m * (s["b"] - m) * s["x"] / ((s["a"] + 2 * m - 1) * (s["a"] + 2 * m))
+        odd = -(s["a"] + m) * (s["a"] + s["b"] + m) * s["x"] / ((s["a"] + 2 * m) * (s["a"] + 2 * m + 1))
+        return advance(s, F.when(i % 2 == 0, even).otherwise(odd))
+
+    return F.aggregate(F.sequence(F.lit(2), steps), start, step, lambda s: s["h"])
 
 
 def student_t_two_sided_p(t, df) -> Column:
     """2 * P(T >= |t|) for T ~ Student(df); null when t or df is null or df < 1."""
     t_abs = F.abs(_col(t).cast("double"))
-    dfl = _col(df).cast("long")
-    v = dfl.cast("double")
-    theta = F.atan(t_abs / F.sqrt(v))
-    c = v / (v + t_abs * t_abs)
-    one_minus_c = t_abs * t_abs / (v + t_abs * t_abs)
-    # Terms needed for the tail to converge to double precision (ratio c).
-    extra = F.when(
-        one_minus_c > 0, F.least(F.lit(_MAX_TAIL_TERMS), F.ceil(F.lit(45.0) / one_minus_c))
-    ).otherwise(F.lit(0)).cast("int")
-    m = (dfl / 2).cast("int")
-    even = _head_and_tail(m, extra, c, even=True)
-    odd = _head_and_tail(m, extra, c, even=False)
-    p_even_head = 1 - F.sin(theta) * even["head"]
-    p_even_tail = F.sin(theta) * even["tail"]
-    p_odd_head = 1 - F.lit(2 / _PI) * (theta + F.sin(theta) * F.cos(theta) * odd["head"])
-    p_odd_tail = F.lit(2 / _PI) * F.sin(theta) * F.cos(theta) * odd["tail"]
-    is_even = F.pmod(dfl, F.lit(2)) == 0
-    p_head = F.when(is_even, p_even_head).otherwise(p_odd_head)
-    p_tail = F.when(is_even, p_even_tail).otherwise(p_odd_tail)
-    series_p = F.when(p_head >= 1e-3, p_head).otherwise(p_tail)
-    p = F.when(v > NORMAL_LIMIT_DF, _normal_two_sided(t_abs)).otherwise(series_p)
-    clamped = F.least(F.lit(1.0), F.greatest(F.lit(0.0), p))
-    invalid = t_abs.isNull() | dfl.isNull() | (dfl < 1) | F.isnan(t_abs)
-    return F.when(invalid, F.lit(None).cast("double")).otherwise(clamped)
+    v = _col(df).cast("long").cast("double")
+    valid = t_abs.isNotNull() & ~F.isnan(t_abs) & (v >= 1)
+    a, b = v / 2, F.lit(0.5)
+    square = t_abs * t_abs
+    rest = F.when(square > 0, 1 / (1 + v / square)).otherwise(0.0)  # 1 - x
+    x = v / (v + square)
+    power = F.exp(-a * F.log1p(square / v)) * F.sqrt(rest) * _gamma_ratio(a) / _SQRT_PI
+    direct = x < (a + 1) / (a + b + 2)
+    # The steps needed grow with the root of the larger parameter.
+    steps = (200 + 10 * F.sqrt(a)).cast("int")
+    fraction = _fraction(
+        F.when(direct, a).otherwise(b), F.when(direct, b).otherwise(a), F.when(direct, x).otherwise(rest), steps
+    )
+    p = F.when(direct, power * fraction / a).otherwise(1 - power * fraction / b)
+    return F.when(valid, F.least(F.lit(1.0), F.greatest(F.lit(0.0), p)))

@@ -77,38 +77,21 @@ def running_totals(
     )
 
 
-# Most distinct values the final merge of Spark's exact ``percentile`` may
-# hold in one task (a map of value to count, tens of bytes per entry).
-SINGLE_TASK_DISTINCT_LIMIT = 2_000_000
-
-
-def exact_quantiles(
-    df: DataFrame, value_col: str, probs: list[float], single_task_limit: int = SINGLE_TASK_DISTINCT_LIMIT
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs: list[float]) -> DataFrame:
     """Exact quantiles of the non-null, non-NaN values of ``value_col``.
 
     One row: ``n`` and ``q0``, ``q1``, ... for ``probs``, each the linear
     interpolation at position p*(n-1) of the ascending values (repeats
     counted), null when n = 0.
 
-    Values are first collapsed to distinct values with counts.  When there
-    are at most ``single_task_limit`` of them, Spark's exact ``percentile``
-    with the counts as frequencies finishes in one aggregation; otherwise
-    the ranks come from the range-partitioned running totals, which never
-    hold more than one range in a task.
+    Values are first collapsed to distinct values with counts.  Their ranks come
+    from range-partitioned running totals, so no task holds more than one range.
     """
     v = F.col(value_col)
     values = df.select(v.cast("double").alias("v")).where(v.isNotNull() & ~F.isnan(v))
     # Distinct values with their counts, written once: both the running ranks
     # and the total n read them without scanning the input again.
     counts = materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    if counts.count() <= single_task_limit:
-        qs = F.percentile(F.col("v"), F.array(*[F.lit(float(p)) for p in probs]), F.col("c"))
-        one = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n"), qs.alias("_qs"))
-        return one.select(
-            "n",
-            *[F.when(F.col("n") > 0, F.col("_qs")[i]).alias(f"q{i}") for i in range(len(probs))],
-        )
     cum = running_totals(counts, [], "v", ["c"])
     n_df = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n"))
     # Positions needed: floor and ceil of p*(n-1) for every p.
