@@ -1,5 +1,7 @@
 """The stages one after another on few rows, odd ones included; the texts are made up for the test."""
 
+import random
+
 from corpus_pipeline import STAGES, run
 from txrisk.llm.resampling import resample
 
@@ -25,6 +27,16 @@ def test_resampling_keeps_good_documents(spark):
     assert resample(docs, labels.limit(0)).where("kept").count() == 83
 
 
+def test_good_documents_without_label_are_kept_like_labelled_ones(spark):
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(4000)}" + "!!" * (i % 4 == 0) for _ in range(40)) for i in range(400)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(200)], "doc_id long, quality int")
+    kept = {r.doc_id for r in resample(docs, labels).where("kept").collect()}
+    assert len([i for i in kept if i >= 200 and i % 4]) >= 0.95 * 150
+    assert len([i for i in kept if i % 4 == 0]) <= 0.1 * 100  # the draw is at random near the cut
+
+
 def test_stages(spark, tmp_path):
     docs, labels = corpus(spark)
     docs.write.parquet(str(tmp_path / "documents.parquet"))

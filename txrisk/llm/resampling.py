@@ -3,6 +3,8 @@
 Two generative models of hashed words and word pairs are counted: one over
 documents labelled good (the target), one over all documents (the raw text).
 The mean logarithm of their ratio over a document's n-grams is its log weight.
+A labelled document is weighed by a target counted without it, as if it had no
+label, so the cut taken from the labelled ones holds for all others.
 Gumbel noise on the log weights and a top-k selection draw documents without
 replacement in proportion to their weights.
 """
@@ -23,6 +25,7 @@ from txrisk.session import materialize
 BUCKETS = 1 << 15
 LABELLED_ROWS = 50_000  # most labelled documents used for the target model and the share to keep
 SHARPNESS = 200.0  # a log weight counts as that of so many n-grams, whatever the document's length
+FOLDS = 5  # parts of the labelled documents, each weighed by the target of the others
 SEED = 23
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _CACHED = 1 << 20
@@ -49,27 +52,34 @@ def ngrams(text: str | None, hashes: _Hashes) -> np.ndarray:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes, counts = _Hashes(), np.zeros((2, BUCKETS), dtype=np.int64)
+    hashes, counts = _Hashes(), np.zeros((1 + FOLDS, BUCKETS), dtype=np.int64)
     for batch in batches:
-        for text, good in zip(batch["text"], batch["good"]):
+        for text, good, fold in zip(batch["text"], batch["good"], batch["fold"]):
             found = np.bincount(ngrams(text, hashes), minlength=BUCKETS)
             counts[0] += found
             if good == 1:
-                counts[1] += found
-    yield pd.DataFrame({"bucket": np.arange(BUCKETS), "raw": counts[0], "target": counts[1]})
+                counts[1 + fold] += found
+    yield pd.DataFrame({"bucket": np.arange(BUCKETS)} | {f"n{i}": n for i, n in enumerate(counts)})
 
 
 def log_ratios(docs: DataFrame) -> np.ndarray:
-    """Logarithm of target over raw probability per bucket, from ``text`` and ``good``."""
-    counted = docs.select("text", "good").mapInPandas(_count, "bucket long, raw long, target long")
-    totals = np.zeros((2, BUCKETS))
-    for bucket, raw, target in counted.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect():
-        totals[:, bucket] = raw, target
+    """Logarithm of target over raw probability per bucket, from ``text``, ``good`` and ``fold``.
+
+    Row ``i`` leaves the good documents of fold ``i`` out of the target; the last row has them all.
+    """
+    names = [f"n{i}" for i in range(1 + FOLDS)]
+    counted = docs.select("text", "good", "fold").mapInPandas(_count, ", ".join(f"{n} long" for n in ["bucket", *names]))
+    totals = np.zeros((1 + FOLDS, BUCKETS))
+    for bucket, *counts in counted.groupBy("bucket").agg(*map(F.sum, names)).collect():
+        totals[:, bucket] = counts
     # The raw model smooths the target, so a bucket the target lacks says little
     # where it is rare and much where it is frequent.
     raw = (totals[0] + 1) / (totals[0].sum() + BUCKETS)
-    target = (totals[1] + 2 * BUCKETS * raw) / (totals[1].sum() + 2 * BUCKETS)
-    return np.log(target / raw)
+    targets = totals[1:].sum(axis=0) - np.vstack([totals[1:], np.zeros(BUCKETS)])
+    # Scaled to one size, all targets are smoothed alike and their log weights compare.
+    targets *= targets[-1].sum() / np.maximum(targets.sum(axis=1, keepdims=True), 1)
+    targets = (targets + 2 * BUCKETS * raw) / (targets.sum(axis=1, keepdims=True) + 2 * BUCKETS)
+    return np.log(targets / raw)
 
 
 def _kth_largest(keys: DataFrame, k: int) -> int:
@@ -103,17 +113,20 @@ def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # The limit bounds what is broadcast.
     known = F.broadcast(materialize(known).withColumnRenamed("doc_id", "labelled_id"))
     rows = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("labelled_id"), "left")
+    # Copies of a text share its fold, so none of them is weighed by a target that holds it.
+    fold = F.pmod(F.xxhash64("text", F.lit(SEED)), F.lit(FOLDS))
+    rows = rows.withColumn("fold", F.when(F.col("good").isNull(), FOLDS).otherwise(fold).cast("int"))
     ratios = log_ratios(rows)
 
     @F.pandas_udf("double")
-    def log_weight(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def log_weight(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         hashes = _Hashes()
-        for texts in batches:
-            found = (ratios[ngrams(t, hashes)] for t in texts)
+        for texts, folds in batches:
+            found = (ratios[i, ngrams(t, hashes)] for t, i in zip(texts, folds))
             yield pd.Series([SHARPNESS * float(r.mean()) if len(r) else 0.0 for r in found], dtype=float)
 
     digest = F.xxhash64("text")
-    scored = rows.select("doc_id", digest.alias("digest"), "good", log_weight("text").alias("log_weight"))
+    scored = rows.select("doc_id", digest.alias("digest"), "good", log_weight("text", "fold").alias("log_weight"))
     uniform = (F.pmod(F.xxhash64("doc_id", "digest", F.lit(SEED)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     gumbel = F.col("log_weight") - F.log(-F.log(uniform))
     key = F.floor((F.least(F.greatest(gumbel, F.lit(-4000.0)), F.lit(4000.0)) + 4096) * (1 << 34)).cast("long")
