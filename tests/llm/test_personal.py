@@ -58,6 +58,23 @@ def test_spans_match_plain_expressions(spark, tmp_path):
     assert got[None].spans == got[0].spans
 
 
+def test_loose_forms_are_found(spark):
+    cases = {
+        "see 7536784127813050 4845168114407329 there": ["7536784127813050", "4845168114407329"],
+        "see 4111 1111 1111 1111 5500 0000 0000 0004 there": ["4111 1111 1111 1111", "5500 0000 0000 0004"],
+        "reach me at 06 12 34 56 78 today": ["06 12 34 56 78"],
+        "pay to DE89 3704 0044 0532 0130 00 now": ["DE89 3704 0044 0532 0130 00"],
+        "PAY BE68 5390 0754 7034 NOW": ["BE68 5390 0754 7034"],
+        "password: hT4x9-Kq27 is set": ["hT4x9-Kq27"],
+        "on 12.05.2024 the password is required and the key question stays": [],
+        "see 7536784127813051 4845168114407320 there": [],
+        "pay to DE88 3704 0044 0532 0130 00 now": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {r.text: {r.text[s.start : s.stop] for s in r.found} for r in personal.personal_data(docs).collect()}
+    assert got == {text: set(values) for text, values in cases.items()}
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([(1, TEXTS[0], 5), (2, None, None), (3, "clean", 5)], "doc_id long, text string, n_chars long")
     got = {r.doc_id: r for r in personal.redacted(docs).collect()}
