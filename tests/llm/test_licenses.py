@@ -34,6 +34,10 @@ def test_every_rule_is_reached_through_its_keyword():
         "the Mozilla Public License 2.0": "mpl-2.0",
         "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": "cc-by-nc-sa",
         "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
+        "made available under the Open Database License": "odbl-1.0",
+        "This program is released under the GNU GPL.": "gpl",
+        "Licensed under the GPL version 3 or later": "gpl-3.0",
+        "Licensed under the GNU GPL v2": "gpl-2.0",
         "we admit a license to permit commerce": "",
     }
     assert {text: detect(text)[5] for text in cases} == cases

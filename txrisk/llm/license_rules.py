@@ -28,9 +28,10 @@ gpl-3.0 | general public | (gnu )?general public license{v} 3( 0)?{later}
 gpl-2.0 | general public | (gnu )?general public license{v} 2( 0)?{later}
 gpl-1.0 | general public | (gnu )?general public license{v} 1( 0)?{later}
 gpl | any later version | either version \d of the license or at your option any later version
-gpl-3.0 | gpl | gpl ?v?3( 0)?{later}
-gpl-2.0 | gpl | gpl ?v?2( 0)?{later}
-gpl-1.0 | gpl | gpl ?v?1( 0)?{later}
+gpl-3.0 | gpl | gpl( version)? ?v?3( 0)?{later}
+gpl-2.0 | gpl | gpl( version)? ?v?2( 0)?{later}
+gpl-1.0 | gpl | gpl( version)? ?v?1( 0)?{later}
+gpl | gpl | gpl
 gfdl-1.3 | free documentation | (gnu )?free documentation license{v} 1 3{later}
 gfdl-1.2 | free documentation | (gnu )?free documentation license{v} 1 2{later}
 gfdl-1.1 | free documentation | (gnu )?free documentation license{v} 1 1{later}
@@ -129,7 +130,7 @@ public-domain | public domain | (released|placed|dedicated) (in|into|to) the pub
 wtfpl | what the fuck | do what the fuck you want to public license
 beerware | beer | (the )?beer ?ware license
 json | good not evil | shall be used for good not evil
-odbl-1.0 | open database | open (data commons )?open database license( version)?( v?1 0)?
+odbl-1.0 | open database | (open data commons )?open database license( version)?( v?1 0)?
 odbl | odbl | odbl( v?1 0)?
 odc-by-1.0 | open data commons | open data commons attribution license( version)?( v?1 0)?
 pddl-1.0 | public domain dedication | (open data commons )?public domain dedication and license
