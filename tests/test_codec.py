@@ -10,7 +10,7 @@ import pytest
 
 from txrisk.functions.codec import encode_transaction_value, validate_requests_frame
 from txrisk.operators.scoring import decode_messages, validate_requests
-from txrisk.schema import MESSAGE_SCHEMA, TRANSACTION_SCHEMA
+from txrisk.schema import MESSAGE_SCHEMA, REQUEST_COLUMNS, TRANSACTION_SCHEMA
 
 GOOD = {
     "transaction_id": 9000000017,
@@ -194,3 +194,12 @@ def test_nothing_may_follow_the_object(spark):
     df = spark.createDataFrame(rows, "request_id bigint, received_at timestamp, body string")
     got = validate_requests_frame(df, "body", ["request_id"]).collect()
     assert {r.request_id for r in got if r.accepted} == {0, 1}
+
+
+def test_integers_in_exponent_form_up_to_64_bits(spark):
+    cases = {"9.21e18": 9210000000000000000, "-9.223372036854775808e18": -(2**63), "9.223372036854775808e18": None, "1e300": None}
+    fields = {n: 1 for n in REQUEST_COLUMNS} | {"tx_datetime": "2020-01-01T00:00:00"}
+    body = json.dumps(fields | {"transaction_id": "ID"}).replace('"ID"', "%s")
+    df = spark.createDataFrame([(n, body % n) for n in cases], "n string, body string")
+    got = {r.n: r.transaction_id for r in validate_requests_frame(df, "body", ["n"]).collect()}
+    assert got == cases

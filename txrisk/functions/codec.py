@@ -217,7 +217,7 @@ def _lenient_long(n: str) -> tuple[Column, Column]:
         F.when(typ.isin(_JSON_INTEGER_TYPES), as_long)
         .when(typ.startswith("DECIMAL") & (as_long.cast("decimal(38,18)") == exact), as_long)
         .when(
-            typ.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)) & (F.abs(as_double) < 9.2e18),
+            typ.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)) & (as_double >= -(2.0**63)) & (as_double < 2.0**63),
             as_double.cast("bigint"),
         )
         .when((typ == "STRING") & text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
