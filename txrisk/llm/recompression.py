@@ -17,7 +17,8 @@ import xxhash
 
 from txrisk.llm.bytespans import Words, span_bytes
 
-ROUNDS = 3
+ROUNDS = 3  # of pairs, for names inside one window
+HIGH_ROUNDS = (13, 17, 21, 25, 29)  # after these a symbol covers some 30 to 3000 words
 _NEAR = 64  # bytes of a word that are looked up in the table; longer words are hashed one by one
 _RANDOM = np.random.default_rng(29)
 _TABLE = _RANDOM.integers(0, 2**64, _NEAR * 256, dtype=np.uint64)
@@ -89,6 +90,33 @@ def name_pairs(s: Symbols, bit: int) -> tuple[Symbols, np.ndarray]:
     return Symbols(*(x[kept] for x in (name, s.start, end, low, high))), new[kept]
 
 
+def high_symbols(words: Words, names: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name, first word and end of the symbols of ``least`` or more words after each of HIGH_ROUNDS."""
+    place = np.arange(len(names)) + words.text  # a gap between texts keeps their words apart
+    symbols, found = Symbols(names, place, place + 1, place, place + 1), []
+    for i in range(HIGH_ROUNDS[-1] if len(names) else 0):
+        symbols, _ = name_runs(symbols)
+        symbols, _ = name_pairs(symbols, i)
+        if i + 1 in HIGH_ROUNDS:
+            long = symbols.end - symbols.start >= least
+            found.append([x[long] for x in (symbols.name, symbols.start, symbols.end)])
+    name, start, end = (np.concatenate(x) for x in zip(*found)) if found else (names, place, place)
+    gaps = words.text[np.searchsorted(place, start)] if len(start) else start
+    return name, start - gaps, end - gaps
+
+
+def span_checks(names: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the words from ``start`` to ``end``, from running totals over all words."""
+    with_powers = []
+    for factor in (_ODD[0], np.uint64(pow(int(_ODD[0]), -1, 2**64))):
+        powers = np.full(len(names) + 1, factor, np.uint64)
+        powers[0] = 1
+        with_powers.append(np.multiply.accumulate(powers))
+    rising, falling = with_powers
+    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(names * rising[:-1], dtype=np.uint64)])
+    return (totals[end] - totals[start]) * falling[start]
+
+
 def window_names(words: Words, names: np.ndarray, size: int) -> np.ndarray:
     """For each word, the name of the longest symbol inside the ``size`` words from there.
 
