@@ -26,7 +26,7 @@ def duckdb_columns(folder: str, sql: str) -> list[str]:
     return list(_connection(folder).sql(sql).columns)
 
 
-def _norm(v):
+def _norm(v, digits: int = 17):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -34,30 +34,35 @@ def _norm(v):
     if isinstance(v, dt.date):
         return ("d", v.isoformat())
     if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
+        return ("l", tuple(_norm(x, digits) for x in v))
     if hasattr(v, "asDict"):
-        return ("l", tuple(_norm(x) for x in v))
+        return ("l", tuple(_norm(x, digits) for x in v))
     if isinstance(v, bool) or v is None or isinstance(v, str):
         return ("v", v)
     if isinstance(v, (int, float)) or hasattr(v, "__float__"):
         f = float(v)
         if math.isnan(f):
             return ("nan", 0)
-        return ("n", float(f"{f:.9g}"))
+        return ("n", float(f"{f:.{digits}g}"))
     return ("v", v)
 
 
 def normalized(rows) -> list:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    """Rows as comparable tuples, ordered by their values to nine digits, then to all."""
+    found = [(repr(tuple(_norm(v, digits=9) for v in r)), tuple(_norm(v) for v in r)) for r in rows]
+    return [exact for _, exact in sorted(found, key=lambda pair: (pair[0], repr(pair[1])))]
+
+
+def _same(u, v, rel: float) -> bool:
+    if u[0] == v[0] == "n":
+        return math.isclose(u[1], v[1], rel_tol=rel, abs_tol=1e-12)
+    if u[0] == v[0] == "l":
+        return len(u[1]) == len(v[1]) and all(_same(x, y, rel) for x, y in zip(u[1], v[1]))
+    return u == v
 
 
 def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-9) -> None:
     a, b = normalized(spark_rows), normalized(duck_rows)
     assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
     for x, y in zip(a, b):
-        assert len(x) == len(y)
-        for u, v in zip(x, y):
-            if u[0] == "n" and v[0] == "n":
-                assert math.isclose(u[1], v[1], rel_tol=rel, abs_tol=1e-12), (x, y)
-            else:
-                assert u == v, (x, y)
+        assert len(x) == len(y) and all(_same(u, v, rel) for u, v in zip(x, y)), (x, y)

@@ -11,6 +11,7 @@ from txrisk.plans import evaluation, history, prepared
 from txrisk.plans import reference_sql as R
 
 CASES = {
+    "behaviour_features": (prepared.behaviour_features, R.BEHAVIOUR_FEATURES),
     "scan_transactions": (prepared.scan_transactions, R.SCAN_TRANSACTIONS),
     "drop_duplicates": (prepared.drop_duplicates, R.DROP_DUPLICATES),
     "drop_missing": (prepared.drop_missing, R.DROP_MISSING),

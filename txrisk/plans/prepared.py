@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.codec import encode_transaction_value
-from txrisk.operators import cleaning, features, sampling, thresholds
+from txrisk.operators import behaviour, cleaning, features, sampling, thresholds
 from txrisk.session import new_work_dir
 from txrisk.sources.tables import scan_transactions as _scan
 from txrisk.sources.tables import write_parquet_replacing
@@ -200,6 +200,11 @@ def scale_features(spark: SparkSession, tables: str) -> DataFrame:
     return features.scale_by(f, s).select("transaction_id", "split", "scaled")
 
 
+def behaviour_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Prepared transactions with the recent history of their customer and terminal."""
+    return behaviour.behaviour_features(prepared_rows(spark, tables))
+
+
 def terminal_fraud_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Traffic and fraud per terminal over prepared rows.
 

@@ -393,7 +393,25 @@ SELECT run_id, probability AS threshold, CAST(flagged AS BIGINT) AS flagged, CAS
 FROM w
 """
 
+BEHAVIOUR_FEATURES = f"""
+WITH {_PREPARED_CTES.strip()}
+SELECT transaction_id, tx_datetime, customer_id, terminal_id, tx_amount, tx_fraud,
+       count(*) OVER day AS customer_rows_1d, avg(tx_amount) OVER day AS customer_mean_1d,
+       count(*) OVER month AS customer_rows_30d, avg(tx_amount) OVER month AS customer_mean_30d,
+       count(*) OVER labelled AS terminal_rows,
+       avg(CASE WHEN tx_fraud = 1 THEN 1.0 ELSE 0.0 END) OVER labelled AS terminal_fraud_share
+FROM prepared
+WINDOW
+  day AS (PARTITION BY customer_id ORDER BY tx_datetime
+          RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+  month AS (PARTITION BY customer_id ORDER BY tx_datetime
+            RANGE BETWEEN INTERVAL 720 HOURS PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+  labelled AS (PARTITION BY terminal_id ORDER BY tx_datetime
+               RANGE BETWEEN INTERVAL 888 HOURS PRECEDING AND INTERVAL '604800.000001 seconds' PRECEDING)
+"""
+
 BY_QUERY = {
+    "behaviour_features": BEHAVIOUR_FEATURES,
     "scan_transactions": SCAN_TRANSACTIONS,
     "drop_duplicates": DROP_DUPLICATES,
     "drop_missing": DROP_MISSING,
