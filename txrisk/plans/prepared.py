@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from txrisk.functions.codec import encode_transaction_value
 from txrisk.operators import behaviour, cleaning, features, sampling, thresholds
 from txrisk.session import new_work_dir
+from txrisk.sources.published import PublishedTable
+from txrisk.sources.tables import read_additions, write_parquet_replacing
 from txrisk.sources.tables import scan_transactions as _scan
-from txrisk.sources.tables import write_parquet_replacing
 
 
 def scan_transactions(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,15 +82,19 @@ def cleaning_report(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.cleaning_report(_scan(spark, tables), stage=work_stage(spark, "row-copies"))
 
 
-def run_prepare_job(spark: SparkSession, tables: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Clean the history, write the prepared table to ``output`` (replacing it).
+def run_prepare_job(
+    spark: SparkSession, tables: str, output: str, additions: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Clean the history and publish it as the current version of the table in ``output``.
 
-    Returns the prepared table as read back and the per-rule report.
+    ``additions`` is a folder of live transactions that belong to the history, too.
+    Returns the prepared table as stored and the per-rule report.
     """
     raw = _scan(spark, tables)
+    if additions is not None:
+        raw = raw.unionByName(read_additions(spark, additions))
     prepared, report = cleaning.prepare_with_report(raw, stage=work_stage(spark, "row-copies"))
-    written = write_parquet_replacing(prepared, output)
-    return written, report
+    return PublishedTable(spark, output).publish(prepared), report
 
 
 def prepare_transactions(spark: SparkSession, tables: str) -> DataFrame:
@@ -233,28 +238,22 @@ def terminal_fraud_profile(spark: SparkSession, tables: str) -> DataFrame:
 def main(argv: list[str] | None = None) -> None:
     """Scheduled cleaning job: ``python -m txrisk.plans.prepared``.
 
-    Reads the history from ``--tables`` (default ``$TXRISK_TABLES``) and writes
-    the prepared table to a new version folder ``prepared-<UTC time>-<id>``
-    below ``--output`` (default ``$TXRISK_PREPARED``), then prints its path
-    and the per-rule report.  Earlier versions are left in place for their
-    readers; a rerun never appends to an existing version.
+    Reads the history from ``--tables`` (default ``$TXRISK_TABLES``), with the live
+    transactions in ``--additions`` (default ``$TXRISK_ADDITIONS``) if given, and
+    publishes the prepared table in ``--output`` (default ``$TXRISK_PREPARED``), where
+    it replaces the version of the run before.  Prints the per-rule report.
     """
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--tables", default=os.environ.get("TXRISK_TABLES"))
     parser.add_argument("--output", default=os.environ.get("TXRISK_PREPARED"))
+    parser.add_argument("--additions", default=os.environ.get("TXRISK_ADDITIONS"))
     args = parser.parse_args(argv)
     if not args.tables or not args.output:
         parser.error("--tables and --output (or TXRISK_TABLES and TXRISK_PREPARED) are required")
-    import uuid
-    from datetime import datetime, timezone
-
     spark = (
         SparkSession.builder.appName("prepare-transactions").config("spark.ui.enabled", "false").getOrCreate()
     )
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    version = f"{args.output.rstrip('/')}/prepared-{stamp}-{uuid.uuid4().hex[:8]}"
-    _, report = run_prepare_job(spark, args.tables, version)
-    print(version)
+    _, report = run_prepare_job(spark, args.tables, args.output, args.additions)
     report.orderBy("step", "tx_fraud").show(truncate=False)
 
 

@@ -10,6 +10,7 @@ it into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,6 +86,16 @@ def scan_transactions(spark: SparkSession, folder: str, name: str = "tx_raw") ->
     return conform(read_table(spark, folder, name), TRANSACTION_SCHEMA)
 
 
+def read_additions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that were added to the history in ``folder``; none before the first."""
+    try:
+        return spark.read.schema(TRANSACTION_SCHEMA).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], TRANSACTION_SCHEMA)
+
+
 def read_holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The stored holdout scores, conformed to their declared types."""
     return conform(read_table(spark, folder, "holdout_scores"), HOLDOUT_SCORES_SCHEMA)
