@@ -155,7 +155,7 @@ def compare_with_champion(
     base = spark.range(1).select(
         F.lit(champion).cast("string").alias("champion_run"),
         F.lit(challenger).cast("string").alias("challenger_run"),
-    ).crossJoin(ch)
+    ).join(ch, F.lit(True), "left")  # a challenger without scores still gets its row
     if champion is None:
         test = spark.range(1).select(F.lit(None).cast("double").alias("champion_mean"), F.lit(None).cast("double").alias("p_value"))
     else:

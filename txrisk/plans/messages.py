@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.codec import encode_transaction_value
 from txrisk.operators import sampling, scoring
+from txrisk.operators.models import load_model
 from txrisk.plans.training import default_model
 from txrisk.session import new_work_dir
 from txrisk.sources.tables import read_score_requests, read_tx_messages, scan_transactions
@@ -21,9 +22,12 @@ def decode_transactions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Topic records that fail decoding, with their raw text and the first failed check."""
+    """Topic records that fail decoding, stored with their raw text and the first failed check."""
     d = scoring.decode_messages(read_tx_messages(spark, tables))
-    return d.where(~F.col("accepted")).select("partition", "offset", "timestamp", "raw", "reason")
+    rejects = d.where(~F.col("accepted")).select("partition", "offset", "timestamp", "raw", "reason")
+    folder = new_work_dir(spark, "rejects")
+    rejects.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,12 +42,9 @@ def request_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return v.where(~F.col("accepted")).select("request_id", "received_at", "body", "reason")
 
 
-def score_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """Fraud probability of each valid request by the saved default model."""
-    _, path = default_model(spark, tables)
-    from txrisk.operators.models import load_model
-
-    model = load_model(path)
+def score_requests(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
+    """Fraud probability of each valid request by a saved model (the default one if none is named)."""
+    model = load_model(model_path or default_model(spark, tables)[1])
     v = scoring.validate_requests(read_score_requests(spark, tables))
     s = scoring.score_decoded(model, v, ["request_id", "accepted", "transaction_id", "reason"])
     return s.select("request_id", "accepted", "transaction_id", "probability", "reason")

@@ -56,7 +56,7 @@ def score_stream(spark: SparkSession, tables: str) -> DataFrame:
     _, model_path = default_model(spark, tables)
     sink = Topic(folder=new_work_dir(spark, "scored"))
     _run(scorer.start_scorer(spark, stored_topic(tables), model_path, sink, new_work_dir(spark, "checkpoint"), available_now=True))
-    return spark.read.parquet(sink.folder).select(*scorer.SCORED_COLUMNS)
+    return scorer.read_scored(spark, sink.folder)
 
 
 def flag_stream(spark: SparkSession, tables: str, threshold: float = 0.5) -> DataFrame:

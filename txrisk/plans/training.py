@@ -1,9 +1,9 @@
 """Model fitting, tuning, scoring and the two training jobs.
 
-Fitted models are reused within one Spark application: the default model
-(fitted on the 'train' side of the prepared table) and the tuning results of
-a table are kept per application and tables folder, so reports that need the
-same model do not refit it.
+The two training jobs fit anew in every run, on the prepared rows that they are
+given.  Only reports reuse fitted models: the default model (fitted on the 'train'
+side of the prepared table) and the tuning results of a table are kept per
+application and tables folder.
 """
 
 from __future__ import annotations
@@ -14,14 +14,16 @@ import threading
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import metrics, models, runs, sampling
-from txrisk.plans.prepared import prepared_rows
+from txrisk.plans.prepared import prepare_transactions, prepared_rows
 from txrisk.schema import RUN_HISTORY_SCHEMA
 from txrisk.session import new_work_dir
+from txrisk.sources.published import PublishedTable
 from txrisk.sources.tables import read_model_runs, write_parquet_replacing
 
 _lock = threading.Lock()
@@ -85,10 +87,9 @@ def fit_feature_chain(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def score_batch(spark: SparkSession, tables: str) -> DataFrame:
-    """All prepared rows scored by the saved default model, loaded from its folder."""
-    _, path = default_model(spark, tables)
-    model = models.load_model(path)
+def score_batch(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
+    """All prepared rows scored by a saved model (the default one if none is named)."""
+    model = models.load_model(model_path or default_model(spark, tables)[1])
     return models.score(model, prepared_rows(spark, tables), keep=["transaction_id"])
 
 
@@ -106,33 +107,22 @@ def save_and_load_model(spark: SparkSession, tables: str) -> DataFrame:
     return after.select("transaction_id", "probability_saved", F.col("probability").alias("probability_loaded"))
 
 
-def tuned(spark: SparkSession, tables: str, subset: str = "prepared"):
-    """Tuning of the 18-candidate grid on prepared rows (or their 'train' side)."""
-
-    def build():
-        rows = prepared_rows(spark, tables)
-        if subset == "train":
-            rows = sampling.train_rows(rows)
-        folder = new_work_dir(spark, "tuning")
-
-        def stage(df: DataFrame, name: str) -> DataFrame:
-            return write_parquet_replacing(df, f"{folder}/{name}")
-
-        return models.tune_holdout(rows, stage=stage)
-
-    return _memo(spark, tables, f"tuned-{subset}", build)
+def tuned(rows: DataFrame, candidates: list[dict] | None = None) -> tuple[DataFrame, PipelineModel, dict]:
+    """Tuning of the candidates (by default the grid of 18) on prepared rows, its parts stored once."""
+    folder = new_work_dir(rows.sparkSession, "tuning")
+    return models.tune_holdout(
+        rows, candidates, stage=lambda df, name: write_parquet_replacing(df, f"{folder}/{name}")
+    )
 
 
 def tune_holdout(spark: SparkSession, tables: str) -> DataFrame:
     """Validation AUC of each of the 18 grid candidates and the chosen one."""
-    table, _, _ = tuned(spark, tables)
-    return table
+    return _memo(spark, tables, "tuned", lambda: tuned(prepared_rows(spark, tables)))[0]
 
 
 def best_candidate(spark: SparkSession, tables: str) -> DataFrame:
     """The grid candidate with the best validation AUC."""
-    table, _, _ = tuned(spark, tables)
-    return models.best_candidate(table)
+    return models.best_candidate(tune_holdout(spark, tables))
 
 
 def _params_entries(model: PipelineModel) -> list[tuple[str, str]]:
@@ -150,15 +140,16 @@ def _record(spark: SparkSession, **values) -> DataFrame:
 
 
 def run_training_job(
-    spark: SparkSession, tables: str, history: runs.RunHistory, models_dir: str, experiment: str = "tx-risk"
+    rows: DataFrame, history: runs.RunHistory, models_dir: str, experiment: str = "tx-risk",
+    candidates: list[dict] | None = None,
 ) -> DataFrame:
-    """Daily training: tune on all prepared rows, refit, save, then append the run.
+    """Daily training: tune on all prepared ``rows``, refit, save, then append the run.
 
     The record is appended only after the model folder was written.  Returns
     the appended record.
     """
-    started = datetime.now(timezone.utc)
-    table, model, chosen = tuned(spark, tables)
+    spark, started = rows.sparkSession, datetime.now(timezone.utc)
+    _, model, chosen = tuned(rows, candidates)
     run_id = uuid.uuid4().hex
     path = models.save_model(model, models_dir, run_id)
     record = _record(
@@ -176,7 +167,7 @@ def train_and_record(spark: SparkSession, tables: str) -> DataFrame:
     """The training job against a copy of the stored history; returns the new record."""
     history = runs.RunHistory(spark, new_work_dir(spark, "run-history"))
     history.append(read_model_runs(spark, tables))
-    rec = run_training_job(spark, tables, history, new_work_dir(spark, "models"))
+    rec = run_training_job(prepare_transactions(spark, tables), history, new_work_dir(spark, "models"))
     typed = runs.run_params(rec).select("run_id", "max_depth", "max_iter", "subsampling_rate")
     return rec.join(typed, "run_id").select(
         "run_id", "experiment", "started_at", "status", "max_depth", "max_iter",
@@ -189,15 +180,17 @@ def _load_or_none(path: str | None) -> PipelineModel | None:
         return None
     try:
         return PipelineModel.load(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def run_retraining_job(
-    spark: SparkSession, tables: str, history: runs.RunHistory, models_dir: str,
-    experiment: str = "tx-risk", replicates: int = metrics.DEFAULT_BOOTSTRAPS,
+    rows: DataFrame, history: runs.RunHistory, models_dir: str, experiment: str = "tx-risk",
+    replicates: int = metrics.DEFAULT_BOOTSTRAPS, candidates: list[dict] | None = None,
 ) -> DataFrame:
-    """Retraining: split 70/30, tune on 'train', compare with the champion on 'test'.
+    """Retraining: split prepared ``rows`` 70/30, tune on 'train', compare with the champion on 'test'.
 
     The champion is the best earlier run of the experiment by mean bootstrap
     AUC; its model is loaded and both models score the same test rows.  The
@@ -208,10 +201,10 @@ def run_retraining_job(
     """
     from txrisk.operators import stats
 
-    started = datetime.now(timezone.utc)
-    train, test = train_and_test(spark, tables)
+    spark, started = rows.sparkSession, datetime.now(timezone.utc)
+    test = sampling.test_rows(rows)
     champ = runs.champion_from_history(history.read(), experiment).first()
-    table, model, chosen = tuned(spark, tables, subset="train")
+    _, model, chosen = tuned(sampling.train_rows(rows), candidates)
     run_id = uuid.uuid4().hex
     scored = [models.score(model, test, keep=["transaction_id", "tx_fraud"]).withColumn("run_id", F.lit(run_id))]
     old = _load_or_none(champ["model_path"]) if champ else None
@@ -249,32 +242,30 @@ def champion_challenger(spark: SparkSession, tables: str) -> DataFrame:
     """The retraining job against a copy of the stored history; returns the new record."""
     history = runs.RunHistory(spark, new_work_dir(spark, "run-history"))
     history.append(read_model_runs(spark, tables))
-    return run_retraining_job(spark, tables, history, new_work_dir(spark, "models"))
+    return run_retraining_job(prepare_transactions(spark, tables), history, new_work_dir(spark, "models"))
 
 
 def main(argv: list[str] | None = None) -> None:
     """Scheduled training jobs: ``python -m txrisk.plans.training {train,retrain}``.
 
-    ``--tables`` (``$TXRISK_TABLES``) holds the history, ``--history``
-    (``$TXRISK_RUN_HISTORY``) the append-only run table and ``--models``
-    (``$TXRISK_MODELS``) the model folders.
+    ``--prepared`` (``$TXRISK_PREPARED``) holds the table that the cleaning job
+    publishes, ``--history`` (``$TXRISK_RUN_HISTORY``) the append-only run table and
+    ``--models`` (``$TXRISK_MODELS``) the model folders.
     """
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("job", choices=["train", "retrain"])
-    parser.add_argument("--tables", default=os.environ.get("TXRISK_TABLES"))
+    parser.add_argument("--prepared", default=os.environ.get("TXRISK_PREPARED"))
     parser.add_argument("--history", default=os.environ.get("TXRISK_RUN_HISTORY"))
     parser.add_argument("--models", default=os.environ.get("TXRISK_MODELS"))
     parser.add_argument("--experiment", default="tx-risk")
     args = parser.parse_args(argv)
-    if not (args.tables and args.history and args.models):
-        parser.error("--tables, --history and --models are required")
+    if not (args.prepared and args.history and args.models):
+        parser.error("--prepared, --history and --models are required")
     spark = SparkSession.builder.appName(f"tx-risk-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     history = runs.RunHistory(spark, args.history)
-    if args.job == "train":
-        rec = run_training_job(spark, args.tables, history, args.models, args.experiment)
-    else:
-        rec = run_retraining_job(spark, args.tables, history, args.models, args.experiment)
-    rec.show(truncate=False)
+    job = run_training_job if args.job == "train" else run_retraining_job
+    rows = PublishedTable(spark, args.prepared).read()
+    job(rows, history, args.models, args.experiment).show(truncate=False)
 
 
 if __name__ == "__main__":

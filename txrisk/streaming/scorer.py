@@ -11,6 +11,8 @@ once when the query is defined; scoring is stateless and shuffle-free.
 
 from __future__ import annotations
 
+import argparse
+import os
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -44,8 +46,10 @@ def start_scorer(
 
     Kafka sink: scored rows go to ``sink.name`` as prediction messages and
     refused ones to ``rejects_topic`` (raw text and reason), no key, via a
-    per-row topic column.  Folder sink: all rows with status, score,
-    prediction message and reason, as Parquet, exactly once.
+    per-row topic column.  Folder sink: two outputs below the folder, one for
+    scored records and one for refused ones, written by one commit log, so each
+    record is in one of them exactly once, also after a restart.  Read them with
+    ``read_scored`` and ``read_rejects``.
     """
     model = PipelineModel.load(model_path)
     scored = scored_messages(model, read_topic_stream(spark, source))
@@ -61,15 +65,27 @@ def start_scorer(
             .option("checkpointLocation", checkpoint)
         )
     else:
+        raw = F.when(F.col("status") == "rejected", F.col("raw")).alias("raw")
         writer = (
-            scored.select(*SCORED_COLUMNS).writeStream.format("parquet")
+            scored.select(*SCORED_COLUMNS, "timestamp", raw).writeStream.format("parquet")
             .option("path", sink.folder)
             .option("checkpointLocation", checkpoint)
+            .partitionBy("status")
             .outputMode("append")
         )
     return _trigger(writer, available_now, interval).start()
 
 
+def read_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """All records a folder sink holds, refused ones with a reason instead of a score."""
+    return spark.read.parquet(folder).select(*SCORED_COLUMNS)
+
+
+def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The refused records of a folder sink with their raw text and the reason."""
+    return spark.read.parquet(folder).where(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS)
+
+
 def start_alerts(
     spark: SparkSession, source: Topic, model_path: str, threshold: float, sink_folder: str,
     checkpoint: str, available_now: bool = False, interval: str = "1 second",
@@ -201,3 +217,36 @@ def precision_from_counts(counts: DataFrame) -> DataFrame:
 def new_query_name(prefix: str) -> str:
     """A fresh name for an in-memory streaming table."""
     return f"{prefix}_{uuid.uuid4().hex}"
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Score a topic until stopped: ``python -m txrisk.streaming.scorer``.
+
+    ``--model`` (``$TXRISK_MODEL``) is a saved model and ``--checkpoint``
+    (``$TXRISK_CHECKPOINT``) the folder that records progress; started again with the
+    same one, the job goes on where it was stopped.  With ``--brokers``
+    (``$TXRISK_BROKERS``) ``--source`` and ``--sink`` name Kafka topics, otherwise
+    folders of records.
+    """
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    for name in ("model", "checkpoint", "source", "sink"):
+        variable = f"TXRISK_{name.upper()}"
+        parser.add_argument(f"--{name}", default=os.environ.get(variable), required=variable not in os.environ)
+    parser.add_argument("--brokers", default=os.environ.get("TXRISK_BROKERS"))
+    parser.add_argument("--interval", default="1 second")
+    parser.add_argument("--once", action="store_true", help="stop when all present records are scored")
+    args = parser.parse_args(argv)
+
+    def topic(where: str) -> Topic:
+        return Topic(name=where, bootstrap_servers=args.brokers) if args.brokers else Topic(folder=where)
+
+    spark = SparkSession.builder.appName("score-stream").config("spark.ui.enabled", "false").getOrCreate()
+    query = start_scorer(
+        spark, topic(args.source), args.model, topic(args.sink), args.checkpoint,
+        available_now=args.once, interval=args.interval,
+    )
+    query.awaitTermination()
+
+
+if __name__ == "__main__":
+    main()
