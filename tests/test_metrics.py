@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +147,33 @@ def test_achieved_amount_recall_brute_force(spark):
     assert got["r"].achieved_recall == pytest.approx(100.0 / 400.0)
     assert got["s"].achieved_recall is None
     assert got["t"].threshold is None and got["t"].achieved_recall is None
+
+
+def test_a_score_that_many_share_keeps_its_own_bin(spark):
+    rows = [("r", i, 0.2, int(i % 50 == 0)) for i in range(900)]
+    rows += [("r", 1000 + i, 0.2 + i / 1000, int(i % 2)) for i in range(1, 100)]
+    obs = spark.createDataFrame(rows, "run_id string, transaction_id long, probability double, tx_fraud int")
+    exact = metrics.roc_auc(obs).first().auc
+    for bins in (5, 20, 1000):
+        assert abs(metrics.roc_auc_binned(obs, bins).first().auc - exact) <= (0.02 if bins < 1000 else 0.0005) * exact
+
+
+def test_bootstrap_auc_equals_pairwise_counts_over_any_ranges(spark):
+    rng = np.random.default_rng(12)
+    rows = [(r, i, float(s) / 20, int(rng.random() < s / 20)) for r in "ab" for i, s in enumerate(rng.integers(0, 20, 120))]
+    rows += [("c", 1, 0.5, 1)]
+    obs = spark.createDataFrame(rows, "run_id string, transaction_id long, probability double, tx_fraud int")
+    weights = {}
+    for w in metrics.bootstrap_weights(obs, 4).collect():
+        weights[w.run_id, w.replicate, w.transaction_id] = w.weight
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.run_id, r.replicate): r.auc for r in metrics.bootstrap_auc(obs, 4).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == 12 and all(got["c", b] is None for b in range(4))
+    for run in "ab":
+        for b in range(4):
+            mine = [(s, y, weights.get((r, b, i), 0)) for r, i, s, y in rows if r == run]
+            pairs = [((p > q) + (p == q) / 2, v * w) for p, y, v in mine if y for q, z, w in mine if not z]
+            assert got[run, b] == pytest.approx(sum(a * w for a, w in pairs) / sum(w for _, w in pairs), rel=1e-12)

@@ -10,10 +10,14 @@ is exact and does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.uniform import poisson1_count, uniform
+from txrisk.functions.uniform import POISSON1_CDF, poisson1_count, uniform
 from txrisk.operators.ranking import running_totals
 from txrisk.session import materialize
 
@@ -78,16 +82,18 @@ def roc_auc_binned(obs: DataFrame, bins: int = 1000) -> DataFrame:
 
     Distinct scores are walked in order once; consecutive scores are merged
     into bins of about n/bins observations, and pairs inside one bin count
-    half.  Ties are never split across bins.
+    half.  Ties are never split across bins, and a score with as many observations
+    as a bin has one to itself.
     """
     counts = score_counts(obs, ["run_id"]).withColumn("n", F.col("pos") + F.col("neg"))
     cum = running_totals(counts, ["run_id"], "probability", ["neg", "n"])
     totals = cum.groupBy("run_id").agg(
         F.sum("pos").alias("_P"), F.sum("neg").alias("_N"), F.sum("n").alias("_T")
     )
-    with_bins = cum.join(totals, "run_id").withColumn(
-        "bin", ((F.col("n_cum") - F.col("n")) * bins / F.col("_T")).cast("long")
-    )
+    # Even numbers are shared bins, odd ones belong to one score.
+    before, after = ((x * bins / F.col("_T")).cast("long") for x in (F.col("n_cum") - F.col("n"), F.col("n_cum")))
+    alone = F.col("n") * bins >= F.col("_T")
+    with_bins = cum.join(totals, "run_id").withColumn("bin", F.when(alone, 2 * after - 1).otherwise(2 * before))
     per_bin = with_bins.groupBy("run_id", "bin").agg(
         F.sum("pos").cast(_DEC).alias("pos_b"),
         F.sum("neg").cast(_DEC).alias("neg_b"),
@@ -142,24 +148,78 @@ def bootstrap_weights(
     )
 
 
+def _range_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per run of one score range: weight of frauds and others, and twice the pairs ranked right.
+
+    Rows come in score order with their uniform draws, one for each replicate.  The last
+    score of a batch is held back, as the next batch may go on with it.
+    """
+    totals: dict[str, list] = {}
+    held: dict[str, tuple] = {}
+
+    def add(run: str, pos: np.ndarray, neg: np.ndarray) -> None:
+        total = totals[run]
+        below = total[2] + np.cumsum(neg, axis=0) - neg
+        total[3] = total[3] + (pos * (2 * below + neg)).sum(axis=0)
+        total[1], total[2] = total[1] + pos.sum(axis=0), total[2] + neg.sum(axis=0)
+
+    for batch in batches:
+        for run, part in batch.groupby("run_id", sort=False, dropna=False):
+            score = part["probability"].to_numpy()
+            weight = np.searchsorted(POISSON1_CDF, np.stack(list(part["draws"])), side="right")
+            begin = np.flatnonzero(np.append(True, score[1:] != score[:-1]))
+            pos, neg = (np.add.reduceat(weight * part[c].to_numpy()[:, None], begin) for c in ("fraud", "other"))
+            totals.setdefault(run, [score[0], 0, 0, 0])
+            if run in held:
+                last, held_pos, held_neg = held[run]
+                if last == score[0]:
+                    pos[0], neg[0] = pos[0] + held_pos, neg[0] + held_neg
+                else:
+                    pos, neg = np.vstack([held_pos, pos]), np.vstack([held_neg, neg])
+            add(run, pos[:-1], neg[:-1])
+            held[run] = score[-1], pos[-1], neg[-1]
+    for run, (_, pos, neg) in held.items():
+        add(run, pos[None], neg[None])
+    for run, (low, pos, neg, twice) in totals.items():
+        yield pd.DataFrame({"run_id": [run], "low": [low], "pos": [pos], "neg": [neg], "twice": [twice]})
+
+
 def bootstrap_auc(obs: DataFrame, replicates: int = DEFAULT_BOOTSTRAPS) -> DataFrame:
     """run_id, replicate 0..B-1, weighted AUC of each bootstrap resample.
 
-    The B-fold fan-out is projected to (run, replicate, score, label, weight)
-    and aggregated straight away, so the shuffle holds about B times the
-    distinct scores per run rather than B times the rows.
+    Weights are those of ``bootstrap_weights``.  Each observation is shuffled once,
+    into its range of scores, and its B weights are drawn and used there.  What leaves
+    a range is three totals per run and replicate; pairs from two ranges follow from
+    the totals of both.
     """
-    # Zero weights add nothing to the sums, so they are not filtered out first
-    # (a filter would be pushed below the projection and hash every row twice).
-    weighted = bootstrap_weights(obs, replicates, keep=["probability", "tx_fraud"], drop_zero=False)
-    counts = score_counts(weighted, ["run_id", "replicate"], weight="weight")
-    aucs = auc_from_counts(counts, ["run_id", "replicate"])
-    grid = obs.select("run_id").distinct().select(
-        "run_id", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
+    salt = F.concat(F.lit("boot:"), F.col("run_id"), F.lit(":"))
+    draws = F.transform(
+        F.sequence(F.lit(0), F.lit(replicates - 1)),
+        lambda b: uniform(F.concat(salt, b.cast("string")), F.col("transaction_id")),
+    )
+    label = F.col("tx_fraud")
+    ranges = (
+        obs.where(F.col("probability").isNotNull())
+        .select("run_id", "transaction_id", "probability", "tx_fraud")
+        .repartitionByRange("run_id", "probability")
+        .sortWithinPartitions("run_id", "probability")
+        .select(
+            "run_id", "probability", draws.alias("draws"),
+            F.coalesce((label == 1).cast("int"), F.lit(0)).alias("fraud"),
+            F.coalesce((label != 1).cast("int"), F.lit(0)).alias("other"),
+        )
     )
-    return grid.join(aucs, ["run_id", "replicate"], "left").select(
-        "run_id", F.col("replicate").cast("int").alias("replicate"), "auc"
+    parts = ranges.mapInPandas(
+        _range_totals, "run_id string, low double, pos array<long>, neg array<long>, twice array<long>"
     )
+    rows = parts.select("run_id", "low", F.posexplode(F.arrays_zip("pos", "neg", "twice")).alias("replicate", "t"))
+    before = Window.partitionBy("run_id", "replicate").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    pos, neg, twice = (F.col(f"t.{c}").cast(_DEC) for c in ("pos", "neg", "twice"))
+    below = F.coalesce(F.sum("t.neg").over(before), F.lit(0)).cast(_DEC)
+    pairs = rows.select("run_id", "replicate", pos.alias("pos"), neg.alias("neg"), (twice + pos * below * 2).alias("twice"))
+    summed = pairs.groupBy("run_id", "replicate").agg(*[F.sum(c).cast("double").alias(c) for c in ("pos", "neg", "twice")])
+    both = F.col("pos") * F.col("neg")
+    return summed.select("run_id", "replicate", F.when(both > 0, F.col("twice") / (both * 2)).alias("auc"))
 
 
 def bootstrap_mean(boot: DataFrame) -> DataFrame:

@@ -34,39 +34,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-_BOUNDS = {
-    T.IntegerType: (-(2**31), 2**31 - 1),
-    T.LongType: (-(2**63), 2**63 - 1),
-}
+def _as_utc(c: Column) -> Column:
+    """An instant from text, a date or a time without zone; what names no zone is in UTC."""
+    text = c.cast("string")
+    forms = [F.concat(text, F.lit("Z")), F.concat(text, F.lit("T00:00:00Z")), text]
+    return F.coalesce(*[f.try_cast("timestamp") for f in forms])
 
 
 def _convert(c: Column, source: T.DataType, target: T.DataType, name: str) -> Column:
-    if source == target:
-        return c
+    """``c`` in another type; a value that would be lost or changed stops the job."""
+    if source == target or isinstance(target, (T.StringType, T.ArrayType)):
+        return c if source == target else c.cast(target)
+    if isinstance(target, T.TimestampType) and isinstance(source, (T.StringType, T.DateType, T.TimestampNTZType)):
+        converted = _as_utc(c)
+    else:
+        converted = c.try_cast(target)
+    kept = converted.isNotNull()
+    if isinstance(source, T.NumericType) and isinstance(target, T.NumericType):
+        # Back in a long, the double 2^63 would pass for the largest long.
+        kept = converted.try_cast(source).eqNullSafe(c) & (converted != F.lit(2.0**63))
     fail = F.raise_error(F.lit(f"column {name} holds a value that does not fit {target.simpleString()}"))
-    if isinstance(target, (T.IntegerType, T.LongType)):
-        lo, hi = _BOUNDS[type(target)]
-        if isinstance(source, _INTEGRAL):
-            ok = c.isNull() | c.between(lo, hi)
-            return F.when(ok, c.cast(target)).otherwise(fail.cast(target))
-        if isinstance(source, (T.FloatType, T.DoubleType, T.DecimalType)):
-            d = c.cast("double")
-            ok = c.isNull() | ((d == F.floor(d)) & d.between(float(lo), float(hi)))
-            return F.when(ok, c.cast("decimal(38,0)").cast(target)).otherwise(fail.cast(target))
-    if isinstance(target, T.DoubleType) and isinstance(
-        source, (*_INTEGRAL, T.FloatType, T.DecimalType)
-    ):
-        return c.cast(target)
-    if isinstance(target, T.TimestampType) and isinstance(source, T.TimestampNTZType):
-        # A wall-clock timestamp without zone is taken as UTC.
-        text = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        return F.concat(text, F.lit("Z")).cast(target)
-    if isinstance(target, T.TimestampType) and isinstance(source, T.DateType):
-        return F.concat(c.cast("string"), F.lit("T00:00:00Z")).cast(target)
-    if isinstance(target, T.StringType):
-        return c.cast(target)
-    return c.cast(target)
+    return F.when(c.isNull() | kept, converted).otherwise(fail.cast(target))
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
