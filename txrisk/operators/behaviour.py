@@ -14,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.session import materialize
+
 DAY = 86_400_000_000  # microseconds
 LABEL_DELAY_DAYS = 7  # until a fraud label is known
 PIECE_ROWS = 1_000_000
+MOST_BUSY = 1_000_000  # histories that are cut, at most; pieces grow beyond that
 FEATURES = [
     "customer_rows_1d", "customer_mean_1d", "customer_rows_30d", "customer_mean_30d",
     "terminal_rows", "terminal_fraud_share",
@@ -63,9 +66,12 @@ def behaviour_features(rows: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFra
     prepared rows: no nulls in the columns used.
     """
     keep = ["transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud"]
+    # Two histories per row, so at most MOST_BUSY can be longer than a piece.  That bounds the table
+    # of them, which goes to every task: a join by history would bring all its pieces into one.
+    piece_rows = max(piece_rows, 2 * rows.count() // MOST_BUSY)
     numbered = rows.select(*keep).withColumn("id", F.monotonically_increasing_id())
     entries = numbered.select("id", F.explode(_entries(keep)).alias("e")).select("id", "e.*")
-    busy = _pieces(entries, piece_rows)
+    busy = F.broadcast(materialize(_pieces(entries, piece_rows)))
     piece = F.greatest(F.floor((F.col("at") - F.col("start")) / F.col("width")), F.lit(0))
     cut = entries.join(busy, _HISTORY, "left").withColumn("piece", F.coalesce(piece, F.lit(0))).drop("start", "width")
 
@@ -76,7 +82,7 @@ def behaviour_features(rows: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFra
         "id", *_HISTORY, "piece", "moment", "row", F.sum("n").over(walk).alias("n"), F.sum("value").over(walk).alias("value")
     ).where("moment IS NOT NULL")
     before = Window.partitionBy(*_HISTORY).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    totals = cut.join(busy.select(*_HISTORY), _HISTORY, "left_semi").groupBy(*_HISTORY, "piece")
+    totals = cut.join(busy, _HISTORY, "left_semi").groupBy(*_HISTORY, "piece")
     earlier = totals.agg(F.sum("n").alias("n"), F.sum("value").alias("value")).select(
         *_HISTORY, "piece", F.sum("n").over(before).alias("n_before"), F.sum("value").over(before).alias("value_before")
     )
