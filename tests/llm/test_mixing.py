@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 
-from txrisk.llm.mixing import mix_sources, mixed_documents
+from txrisk.llm.mixing import _numbered, mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, taken string"
 
@@ -46,10 +46,26 @@ def test_words_meet_the_targets(spark):
     assert sorted(map(str, got)) == sorted(map(str, mix_sources(docs.repartition(5)).collect()))
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    words = defaultdict(int)
+    words, longest = defaultdict(int), defaultdict(int)
+    stored = {(r[0], r[1], r[2]) for r in rows}
+    for _, text, source, *_ in rows:
+        longest[source] = max(longest[source], len((text or "").split()))
     for r in mixed.collect():
+        assert (r.doc_id, r.text, r.source) in stored
         words[r.source] += len(r.text.split())
-    assert all(words[s] == taken[s] for s in sizes)
+    assert all(abs(words[s] - taken[s]) <= longest[s] for s in sizes)
+
+
+def test_equal_rows_are_rounded_in_small_groups(spark):
+    docs = spark.range(100_000).selectExpr("CAST(NULL AS long) AS doc_id", "'a b c' AS text", "'s' AS source")
+    other = spark.range(50_000).selectExpr("id AS doc_id", "'a b' AS text", "'t' AS source")
+    got = mix_sources(docs.unionByName(other)).groupBy("source").agg({"*": "count", "taken": "sum", "target": "max"})
+    for r in got.collect():
+        assert r["count(1)"] == {"s": 100_000, "t": 50_000}[r.source]
+        assert abs(r["sum(taken)"] - r["max(target)"]) <= 1
+    sizes = spark.range(100_000).selectExpr("CAST(NULL AS long) AS doc_id", "'s' AS source", "3L AS size")
+    numbers = _numbered(sizes).agg({"nth": "max", "*": "count"}).first()
+    assert (numbers["max(nth)"], numbers["count(1)"]) == (100_000, 100_000)
 
 
 def test_empty_table(spark):

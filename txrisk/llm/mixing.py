@@ -20,6 +20,7 @@ WEIGHTS = (5, 2, 1)  # of the sources in code-point order, repeating
 SHARE = 1.5  # words of the mix for each word of the documents
 MOST_COPIES = 2.0
 GROUP_ROWS = 256
+EQUAL_ROWS = 4096  # equal rows that are numbered together
 SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -93,6 +94,18 @@ def _round_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
     return group.select(*keys, F.aggregate(rest, start, _pivot).alias("state")).select(*keys, "state.*")
 
 
+def _numbered(sizes: DataFrame) -> DataFrame:
+    """``sizes`` with a number ``nth`` that tells equal rows apart.
+
+    Equal rows are counted and written out again in blocks, so however many
+    there are, no task gathers them.
+    """
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("count"), F.lit(EQUAL_ROWS).cast("long")))
+    last = F.least(F.col("first") + EQUAL_ROWS - 1, F.col("count"))
+    blocks = sizes.groupBy("doc_id", "source", "size").count().withColumn("first", first)
+    return blocks.select("doc_id", "source", "size", F.explode(F.sequence("first", last)).alias("nth"))
+
+
 def mix_sources(docs: DataFrame) -> DataFrame:
     """``taken`` words of every document, with its ``source``, ``size`` and source's ``target``.
 
@@ -104,16 +117,17 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = materialize(docs.select("doc_id", "source", size.alias("size")))
     sources = materialize(source_targets(sizes))
-    same = sizes["source"].eqNullSafe(sources["source"])
+    sources = sources.withColumnRenamed("source", "name")
+    same = F.col("source").eqNullSafe(F.col("name"))
     # The join is left to Spark, which broadcasts the sources where their size permits.
-    rows = sizes.join(sources, same).drop(sources["source"])
+    rows = _numbered(sizes).join(sources, same).drop("name")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     whole = F.floor(copies + 1e-12)
     mass = F.greatest(copies - whole, F.lit(0.0)) * F.col("size")
     about = ["source", "rows", "source_size", "target"]
     level = rows.select(
         *about,
-        F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("rows") / GROUP_ROWS)).alias("part"),
+        F.pmod(F.xxhash64("doc_id", "size", "nth"), F.ceil(F.col("rows") / GROUP_ROWS)).alias("part"),
         F.struct("doc_id", "size", whole.alias("whole"), mass.alias("mass")).alias("doc"),
     )
     most = sources.agg(F.max("rows")).first()[0] or 0
@@ -133,31 +147,27 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: each as often as it is taken, a last copy cut after its words.
+    """The documents of the mix, each whole and as often as it is taken, with the columns of ``docs``.
 
-    Columns are those of ``docs``.  A copy that is cut gets a new ``n_chars``.
+    The one document per source that ``mix_sources`` takes in part is rounded
+    at random, by its share, to a whole number of copies.  Null and empty texts
+    are never in the mix, null sources form one source, repeated rows are
+    separate documents, and an empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     # Rows with one id, source and size are told apart by a number.
     order = Window.partitionBy("doc_id", "source", "size")
-    taken = mix_sources(docs).withColumn("nth", F.row_number().over(order.orderBy("taken")))
-    taken = taken.where("taken > 0").select(*[F.col(c).alias(f"mix_{c}") for c in ("doc_id", "source", "size", "nth", "taken")])
+    taken = mix_sources(docs).where("size > 0").withColumn("nth", F.row_number().over(order.orderBy("taken")))
+    draw = F.pmod(F.xxhash64("doc_id", "source", "size", F.lit(SEED)), F.lit(1 << 53)) / float(1 << 53)
+    copies = F.floor(F.col("taken") / F.col("size") + draw).cast("int")
+    keys = ("doc_id", "source", "size", "nth")
+    taken = taken.withColumn("copies", copies).where("copies > 0")
+    taken = taken.select(*[F.col(c).alias(f"mix_{c}") for c in keys], "copies")
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", size.alias("size"), F.xxhash64("text").alias("h"))
     rows = rows.withColumn("nth", F.row_number().over(order.orderBy("h")))
-    match = [F.col(c).eqNullSafe(F.col(f"mix_{c}")) for c in ("doc_id", "source", "size", "nth")]
-    both = rows.join(taken, match)
-    copies = F.ceil(F.col("mix_taken") / F.col("size")).cast("int")
-    both = both.select("doc", "size", "mix_taken", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
-    words = F.least(F.col("size"), F.col("mix_taken") - (F.col("copy") - 1) * F.col("size"))
-    # Only a cut copy is taken apart: its words keep the white space before them.
-    pieces = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    cut = words < F.col("size")
-    text = F.when(cut, F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), "")).otherwise(F.col("doc.text"))
-    out = both.select("doc", cut.alias("cut"), text.alias("text"))
-    changed = {"text": F.col("text")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("cut"), F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))
-    return out.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    both = rows.join(taken, [F.col(c).eqNullSafe(F.col(f"mix_{c}")) for c in keys])
+    repeated = both.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    return repeated.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def mix_stored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
