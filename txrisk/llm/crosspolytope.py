@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.simhash import smallest_reachable
-from txrisk.llm.vectors import usable
+from txrisk.llm.vectors import usable_vector
 from txrisk.session import materialize
 
 TABLES = 12
@@ -61,14 +61,14 @@ def _buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
     """Links and groups of vectors with a cosine of MIN_COSINE or more, one row per input row.
 
-    Unusable vectors (see ``usable``) link with nothing and keep their own id
-    as group.  Equal vectors are hashed once and counted; extra columns are
-    ignored; an empty table gives no rows; ids are expected to be unique.
+    Unusable vectors (see ``usable_vector``) link with nothing and keep their
+    own id as group.  Equal vectors are hashed once and counted, also where
+    rows repeat an id; extra columns are ignored; an empty table gives no rows.
     """
     norm = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x))
-    vectors = usable(rows).withColumn("norm", norm)
+    vectors = rows.select("vec_id", usable_vector().alias("vec")).withColumn("norm", norm)
     vectors = vectors.select("vec_id", F.transform("vec", lambda x: x / F.col("norm")).alias("unit"))
-    same = vectors.groupBy("unit").agg(F.min("vec_id").alias("bits"), F.count("*").alias("copies"))
+    same = vectors.where("unit IS NOT NULL").groupBy("unit").agg(F.min("vec_id").alias("bits"), F.count("*").alias("copies"))
     same = materialize(same)
     keyed = materialize(same.select("bits", "unit").mapInPandas(_buckets, "bits long, unit array<double>, key long, own boolean"))
     left = keyed.select("key", F.col("bits").alias("a"), F.col("unit").alias("unit_a"))
@@ -87,9 +87,8 @@ def near_duplicate_vectors(rows: DataFrame) -> DataFrame:
         .join(others.withColumnRenamed("a", "bits"), "bits", "left")
         .select("unit", "label", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"))
     )
-    linked = vectors.join(classes, "unit").select(F.col("vec_id").alias("id"), "label", "links")
     group = F.coalesce("label", "vec_id")
-    return rows.select("vec_id").join(linked, F.col("vec_id") == F.col("id"), "left").select(
+    return vectors.join(classes, "unit", "left").select(
         "vec_id",
         F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         group.alias("component_id"),
