@@ -1,11 +1,12 @@
 """Packed sequences put back together into the documents' ids."""
 
+import os
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from txrisk.llm.packing import combinations, default_tokenizer, pack, repeat_counts
+from txrisk.llm.packing import byte_level_encoding, combinations, default_tokenizer, encoder, pack, repeat_counts
 
 
 def test_pieces_give_the_documents_back(spark):
@@ -44,3 +45,19 @@ def test_counts_use_up_a_histogram_that_fits():
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), default_tokenizer()).count() == 0
+
+
+def test_fast_encoding_gives_the_tokenizers_ids():
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    every = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{c}b1{c} {c}.{c}{c} x" for c in every[at : at + 4096]) for at in range(0, len(every), 4096)]
+    texts += ["", "it's <|endoftext|> <|endoftext", " " * 1_000_000 + "x", "ab" * 50_000, "\r\n\t \n"]
+    assert byte_level_encoding(default_tokenizer()) is not None
+    assert encoder(default_tokenizer())(texts) == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_other_tokenizers_encode_for_themselves():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert byte_level_encoding(path) is None
+    tokenizer = Tokenizer.from_file(path)
+    assert encoder(path)(["Two Words"]) == [tokenizer.encode("Two Words", add_special_tokens=False).ids]

@@ -10,11 +10,13 @@ the window's length.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +26,8 @@ from txrisk.session import new_work_dir
 WINDOW = 2048
 BIN = 8
 END_ID = 1
+# How byte-level BPE splits a text before it merges bytes.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _TEXTS = 64  # tokenized at once
 
 
@@ -74,15 +78,68 @@ def repeat_counts(histogram: np.ndarray, parts: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _tokenize(path: str, end_id: int):
+def _byte_of_character() -> dict[str, int]:
+    """The bytes behind the printable characters that byte-level vocabularies are written in."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def byte_level_encoding(path: str) -> tiktoken.Encoding | None:
+    """The tokenizer of ``path`` as a table of byte ranks, which encodes several times faster.
+
+    None unless it is plain byte-level BPE whose ids follow the order of its merges.
+    """
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model, split = spec["model"], spec.get("pre_tokenizer") or {}
+    added = spec.get("added_tokens") or []
+    plain = (
+        model.get("type") == "BPE"
+        and split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split.get("add_prefix_space")
+        and not (spec.get("normalizer") or spec.get("truncation") or spec.get("padding"))
+        and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        and not any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized"))
+    )
+    if not plain:
+        return None
+    special = {t["content"]: t["id"] for t in added}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    merged = [model["vocab"][a + b] for a, b in merges]
+    byte = _byte_of_character()
+    words = {w: i for w, i in model["vocab"].items() if w not in special}
+    if merged != sorted(set(merged)) or len(words) != len(byte) + len(merged) or not byte.keys() <= words.keys():
+        return None
+    ranks = {bytes(byte[c] for c in w): i for w, i in words.items()}
+    return tiktoken.Encoding(path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
+    """A function from texts to their ids under the tokenizer of ``path``."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer, fast = Tokenizer.from_file(path), byte_level_encoding(path)
+
+    def plain(texts: list[str]) -> list[list[int]]:
+        return [c.ids for c in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ranked(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # a run of white space too long for its pattern matcher
+            return plain([text])[0]
+
+    return (lambda texts: [ranked(t) for t in texts]) if fast else plain
+
+
+def _tokenize(path: str, end_id: int, stored: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(path)
+        encode = encoder(path)
         for batch in batches:
             for at in range(0, len(batch), _TEXTS):
                 part = batch.iloc[at : at + _TEXTS]
-                codes = tokenizer.encode_batch_fast([t or "" for t in part["text"]], add_special_tokens=False)
-                ids = [np.array([*c.ids, end_id], dtype="<u4") for c in codes]
+                ids = [np.array([*i, end_id], dtype=stored) for i in encode([t or "" for t in part["text"]])]
                 yield pd.DataFrame(
                     {"doc_id": part["doc_id"].astype("Int64"), "ids": [i.tobytes() for i in ids], "n": [len(i) for i in ids]}
                 )
@@ -132,11 +189,14 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
     Each document is its text's ids and ``end_id``; a null text counts as
     empty.  Repeated rows and null ids are documents of their own, extra columns
     are ignored, and an empty table gives no rows.  ``tokenizer`` is the path of
-    a tokenizer file that every executor can read.
+    a tokenizer file that the driver and every executor can read.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "packing")
-    tokens = docs.select("doc_id", "text").mapInPandas(_tokenize(tokenizer, end_id), "doc_id long, ids binary, n long")
+    # Ids are kept in 16 bits until the output where the vocabulary allows it.
+    largest = max([end_id, *Tokenizer.from_file(tokenizer).get_vocab().values()])
+    stored = "<u2" if largest < 1 << 16 else "<u4"
+    tokens = docs.select("doc_id", "text").mapInPandas(_tokenize(tokenizer, end_id, stored), "doc_id long, ids binary, n long")
     tokens.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/tokens")
     tokens = spark.read.parquet(f"{path}/tokens")
 
@@ -193,8 +253,9 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = EN
         for batch in batches:
             out = []
             for doc_id, ids, n, found in zip(batch["doc_id"].astype("Int64"), batch["ids"], batch["n"], batch["pieces"]):
+                ids = np.frombuffer(ids, stored).astype("<u4")
                 for p in found:
-                    cut = ids[4 * p["start"] : 4 * (p["start"] + p["length"])]
+                    cut = ids[p["start"] : p["start"] + p["length"]].tobytes()
                     out.append((doc_id, p["start"], p["length"], n, p["sequence_id"], p["offset"], cut))
             yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
 
