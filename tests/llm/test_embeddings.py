@@ -3,7 +3,7 @@
 import numpy as np
 
 from txrisk.llm.crosspolytope import near_duplicate_vectors
-from txrisk.llm.nearest import nearest_neighbours
+from txrisk.llm.nearest import fit_lists, nearest_neighbours
 
 
 def table(spark):
@@ -45,3 +45,32 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_duplicate_vectors(none).count() == 0
     assert nearest_neighbours(none).count() == 0
+
+
+def test_repeated_rows_stay_single(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(30, 16))
+    rows = [(0, vectors[0].tolist())] * 50 + [(i, v.tolist()) for i, v in enumerate(vectors)][1:]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    links = near_duplicate_vectors(table).collect()
+    assert len(links) == len(rows)
+    assert [r.n_links for r in links if r.vec_id == 0] == [49] * 50
+    found = [r.vec_id for r in sorted(nearest_neighbours(table).collect(), key=lambda r: r["rank"])]
+    distances = np.linalg.norm(vectors - vectors[0], axis=1)
+    assert found == np.argsort(distances)[1:11].tolist()
+
+
+def test_many_equal_vectors_give_the_smallest_ids(spark):
+    rows = [(i, [1.0, 2.0, 3.0]) for i in range(3000)] + [(3000, [1.0, 2.0, 4.0]), (3001, [9.0, 9.0, 9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(table).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got[0] == list(range(1, 11)) and got[2900] == list(range(10)) and got[3000] == list(range(10))
+
+
+def test_lists_hold_the_neighbours_of_clustered_rows_in_few_probes():
+    rng = np.random.default_rng(9)
+    sample = np.repeat(rng.normal(size=(100, 32)), 40, axis=0) + 0.01 * rng.normal(size=(4000, 32))
+    centres, probes = fit_lists(rng.permutation(sample), 1_000_000, 10)
+    assert len(centres) == 125 and probes < 20

@@ -1,10 +1,11 @@
 """Nearest neighbours by an adaptive dimension scan of probed lists.
 
-Vectors are rotated at random, so that a few leading columns estimate a whole
-distance.  Each vector belongs to the list of its nearest centroid; a query
-scans its nearest lists column block by column block and abandons a candidate
-as soon as its partial distance makes a place among the best unlikely.
-Vectors and queries meet in packed blocks, so no task holds a whole list.
+Each vector is stored in the list of its nearest centroid, in blocks of bounded
+size.  A query first scans its nearest list, which gives it a distance to beat,
+then the other lists it probes.  Vectors are rotated at random, so that a few
+leading columns estimate a whole distance: the scan goes through blocks of
+columns and abandons a candidate as soon as its partial distance makes a place
+among the best unlikely.  What remains is measured on the original vectors.
 """
 
 from __future__ import annotations
@@ -17,94 +18,149 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.vectors import usable
+from txrisk.session import materialize
 
-SAMPLE_ROWS = 20_000  # most rows the centroids are fitted on; every row is indexed
-LISTS = 64
-PROBES = 48
+SAMPLE_ROWS = 20_000  # most rows the lists are fitted on; every row is stored in one
+ROWS_PER_LIST = 32  # fewest sampled rows for each centroid
+TRIALS = 500  # sampled rows whose neighbours decide how many lists are probed
+COVERED = 0.97  # share of those neighbours that must lie in the probed lists
 COLUMNS = 16
 # Width of the abandoning test in standard errors of a partial distance.
 CONFIDENCE = 3.0
 BLOCK_ROWS = 4096
+QUERY_ROWS = 512
+SPARSE = 0.1  # share of candidates left from which on they are followed one by one
 
 
-def centroids(vectors: DataFrame) -> np.ndarray:
-    """K-means centres of a bounded sample that is the same on every run."""
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vec").toPandas()["vec"]
-    if sample.empty:
-        return np.zeros((0, 0))
-    x = np.stack(list(sample))
-    centres = x[: min(LISTS, len(x))].copy()
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distance of each row of ``a`` to each row of ``b``."""
+    return (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T
+
+
+def fit_lists(sample: np.ndarray, rows: int, k: int) -> tuple[np.ndarray, int]:
+    """Centroids for a table of ``rows`` vectors and the number of lists to probe.
+
+    The number of lists grows as the root of the table, as far as the sample
+    has rows to fit them.
+    """
+    centres = sample[: max(1, min(int(np.sqrt(rows)), len(sample) // ROWS_PER_LIST))].copy()
     for _ in range(10):
-        nearest = np.argmin((centres**2).sum(1) - 2 * x @ centres.T, axis=1)
+        nearest = np.argmin(squared_distances(sample, centres), axis=1)
         for i in np.unique(nearest):
-            centres[i] = x[nearest == i].mean(axis=0)
-    return centres
-
-
-def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at in range(0, len(batch), BLOCK_ROWS):
-            part = batch.iloc[at : at + BLOCK_ROWS]
-            ids = part["vec_id"].to_numpy(np.int64)
-            yield pd.DataFrame({"ids": [ids.tobytes()], "vecs": [np.stack(list(part["vec"])).astype(float).tobytes()]})
-
-
-def scan(ids, x, turned, lists, query_id, query, query_turned, probed, k):
-    """The ``k`` nearest rows found in the ``probed`` lists, as (distance, id) pairs."""
-    best_d, best_i = np.empty(0), np.empty(0, dtype=np.int64)
-    width = len(query)
-    for one in probed:
-        alive = np.flatnonzero((lists == one) & (ids != query_id))
-        partial = np.zeros(len(alive))
-        limit = best_d[k - 1] ** 2 if len(best_d) >= k else np.inf
-        for at in range(0, width, COLUMNS):
-            seen = min(at + COLUMNS, width)
-            partial += ((turned[alive, at:seen] - query_turned[at:seen]) ** 2).sum(axis=1)
-            slack = (1 + CONFIDENCE / np.sqrt(seen)) ** 2 if seen < width else 1 + 1e-9
-            stay = partial * (width / seen) <= limit * slack + 1e-12
-            alive, partial = alive[stay], partial[stay]
-        best_d = np.append(best_d, np.sqrt(((x[alive] - query) ** 2).sum(axis=1)))
-        best_i = np.append(best_i, ids[alive])
-        order = np.lexsort((best_i, best_d))[:k]
-        best_d, best_i = best_d[order], best_i[order]
-    return best_d, best_i
+            centres[i] = sample[nearest == i].mean(axis=0)
+    nearest = np.argmin(squared_distances(sample, centres), axis=1)
+    trials = sample[:TRIALS]
+    distances = squared_distances(trials, sample)
+    distances[np.arange(len(trials)), np.arange(len(trials))] = np.inf
+    found = np.argsort(distances, axis=1, kind="stable")[:, : min(k, len(sample) - 1)]
+    turn = np.argsort(np.argsort(squared_distances(trials, centres), axis=1), axis=1)
+    turns = np.take_along_axis(turn, nearest[found], axis=1)
+    return centres, int(np.quantile(turns, COVERED, method="higher")) + 1 if turns.size else 1
+
+
+def scan(x: np.ndarray, q: np.ndarray, limits: np.ndarray, rotation: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row of ``q``, row of ``x``) that may be among the ``k`` nearest and within ``limits``."""
+    turned, asked, width = x @ rotation, q @ rotation, x.shape[1]
+    # Room for the rounding of sums whose terms are as large as the vectors' squares.
+    room = 1e-9 * ((q**2).sum(axis=1) + (x**2).sum(axis=1).max())
+    partial, pairs = np.zeros((len(q), len(x))), None
+    for at in range(0, width, COLUMNS):
+        seen = min(at + COLUMNS, width)
+        slack = (1 + CONFIDENCE / np.sqrt(seen)) ** 2 if seen < width else 1.0
+        most = limits**2 * slack * seen / width + room
+        if pairs is None:
+            partial += squared_distances(asked[:, at:seen], turned[:, at:seen])
+            if seen == width and len(x) > k:
+                most = np.minimum(most, np.partition(partial, k - 1, axis=1)[:, k - 1] + room)
+            stay = partial <= most[:, None]
+            if seen == width or np.count_nonzero(stay) <= SPARSE * stay.size:
+                pairs = np.nonzero(stay)
+                partial = partial[pairs]
+        else:
+            partial += ((turned[pairs[1], at:seen] - asked[pairs[0], at:seen]) ** 2).sum(axis=1)
+            stay = partial <= most[pairs[0]]
+            pairs, partial = (pairs[0][stay], pairs[1][stay]), partial[stay]
+    return pairs
+
+
+def _blocks(groups: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """One row per group of ``keys`` with each of ``columns`` as the bytes of an array."""
+
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        arrays = [np.stack(list(group[c])) if c.endswith("vec") else group[c].to_numpy() for c in columns]
+        return pd.DataFrame([[*group[keys].iloc[0], *[a.tobytes() for a in arrays]]], columns=[*keys, *columns])
+
+    return groups.groupBy(*keys).applyInPandas(pack, ", ".join([f"{k} long" for k in keys] + [f"{c} binary" for c in columns]))
 
 
 def nearest_neighbours(rows: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
     """The ``k`` nearest rows found for each row whose ``vec_id`` is divisible by ``every``.
 
-    Unusable vectors (see ``usable``) take no part; ties go to the smaller id;
-    with fewer candidates than ``k`` all found are returned; extra columns are
-    ignored; an empty table gives no rows.  Ids are expected to be unique: rows
-    that repeat a query's id are not its neighbours.
+    Rows that cannot be compared (see ``usable_vector``) take no part; ties go to the
+    smaller id; with fewer candidates than ``k`` all are returned; extra
+    columns are ignored; an empty table gives no rows.  Repeated rows count
+    once.  An id with several vectors is a candidate at each of them and asks
+    with the smallest; its own rows are never its neighbours.
     """
     vectors = usable(rows)
-    centres = centroids(vectors)
+    # Of equal vectors only the k + 1 smallest ids can be among anyone's k nearest.
+    ids = Window.partitionBy("vec").orderBy("vec_id")
+    stored = vectors.withColumn("nth", F.dense_rank().over(ids)).where(F.col("nth") <= k + 1)
+    stored = materialize(stored.select("vec_id", "vec").distinct())
+    asking = vectors.where(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min("vec").alias("vec"))
+    asking = materialize(asking)
+    n_stored, n_asking = stored.count(), asking.count()
+    sample = stored.orderBy(F.xxhash64("vec_id"), "vec_id", "vec").limit(SAMPLE_ROWS).select("vec").toPandas()["vec"]
+    sample = np.stack(list(sample)) if n_stored else np.zeros((1, 1))
+    centres, probes = fit_lists(sample, n_stored, k)
     width = centres.shape[1]
-    rotation = np.linalg.qr(np.random.default_rng(7).normal(size=(width, width)))[0] if width else centres
+    rotation = np.linalg.qr(np.random.default_rng(7).normal(size=(width, width)))[0]
+
+    def nearest_lists(most: int):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    order = np.argsort(squared_distances(np.stack(list(batch["vec"])), centres), axis=1, kind="stable")
+                    yield batch.assign(lists=list(order[:, :most].astype(np.int64)))
+
+        return run
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, vecs, query_ids, query_vecs in batch.itertuples(index=False):
-                ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
+            for ids, vecs, query_ids, query_vecs, limits in batch.itertuples(index=False):
+                ids, query_ids, limits = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64), np.frombuffer(limits)
                 x, q = np.frombuffer(vecs).reshape(-1, width), np.frombuffer(query_vecs).reshape(-1, width)
-                lists = np.argmin((centres**2).sum(1) - 2 * x @ centres.T, axis=1)
-                probed = np.argsort((centres**2).sum(1) - 2 * q @ centres.T, axis=1)[:, :PROBES]
-                x_turned, q_turned = x @ rotation, q @ rotation
-                for i, query_id in enumerate(query_ids):
-                    d, found = scan(ids, x, x_turned, lists, query_id, q[i], q_turned[i], probed[i], k)
-                    yield pd.DataFrame({"query_id": query_id, "vec_id": found, "score": d})
-
-    packed = "ids binary, vecs binary"
-    queries = vectors.where(F.col("vec_id") % every == 0).mapInPandas(_pack, packed)
-    pairs = vectors.mapInPandas(_pack, packed).crossJoin(queries.toDF("query_ids", "query_vecs"))
-    found = pairs.mapInPandas(search, "query_id long, vec_id long, score double")
+                # One more than k, as a query may meet itself.
+                a, b = scan(x, q, limits, rotation, k + 1)
+                score = np.sqrt(((x[b] - q[a]) ** 2).sum(axis=1))
+                found = pd.DataFrame({"query_id": query_ids[a], "vec_id": ids[b], "score": score})
+                yield found[found["query_id"] != found["vec_id"]]
+
+    n_lists, listed = len(centres), "vec_id long, vec array<double>, lists array<long>"
+    placed = stored.mapInPandas(nearest_lists(1), listed).withColumn("list", F.col("lists")[0])
+    sizes = dict(placed.groupBy("list").count().collect())
+    parts = F.array(*[F.lit(-(-sizes.get(i, 1) // BLOCK_ROWS)) for i in range(n_lists)])
+    part = F.pmod(F.xxhash64("vec_id", "vec"), F.element_at(parts, (F.col("list") + 1).cast("int")))
+    lists = materialize(_blocks(placed.withColumn("part", part), ["list", "part"], ["vec_id", "vec"]))
+
+    def scanned(queries: DataFrame) -> DataFrame:
+        share = F.pmod(F.xxhash64("query_id"), F.lit(-(-n_asking // QUERY_ROWS) or 1))
+        packed = _blocks(queries.withColumn("share", share), ["list", "share"], ["query_id", "query_vec", "most"])
+        both = lists.join(packed, "list").select("vec_id", "vec", "query_id", "query_vec", "most")
+        return both.mapInPandas(search, "query_id long, vec_id long, score double")
+
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+
+    def best(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    queries = materialize(asking.mapInPandas(nearest_lists(probes), listed).toDF("query_id", "query_vec", "lists"))
+    nothing = F.lit(float("inf"))
+    first = materialize(best(scanned(queries.select("query_id", "query_vec", nothing.alias("most"), F.col("lists")[0].alias("list")))))
+    limits = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("limit"))
+    others = F.explode(F.slice("lists", F.lit(2), F.size("lists"))).alias("list")
+    rest = queries.join(limits, "query_id", "left").select("query_id", "query_vec", F.coalesce("limit", nothing).alias("most"), others)
+    return best(first.drop("rank").unionByName(scanned(rest))).select("query_id", "rank", "vec_id", "score")
 
 
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
