@@ -1,5 +1,6 @@
 """The scheduled jobs on stored tables: training, retraining and the stream scorer."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -30,6 +31,20 @@ def test_new_data_give_a_new_model_and_the_next_run_is_compared(spark, tables):
     assert training._load_or_none(f"{work}/no-model") is None
 
 
+def test_a_champion_in_storage_that_cannot_be_opened_gives_a_null_comparison(spark, tables):
+    work = tempfile.mkdtemp(prefix="jobs-test-")
+    rows, _ = run_prepare_job(spark, tables, f"{work}/prepared")
+    history = RunHistory(spark, f"{work}/runs")
+    champion = training._record(
+        spark, run_id="old", experiment="tx-risk", started_at=dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc),
+        status="FINISHED", params=[], test_bootstrap_roc_auc=0.8, model_path="store://models/old",
+    )
+    assert history.append(champion)
+    new = training.run_retraining_job(rows, history, f"{work}/models", replicates=5, candidates=ONE_CANDIDATE).first()
+    assert new.champion_run == "old" and new.mean_diff is None and new.p_value is None
+    assert new.test_bootstrap_roc_auc is not None and os.path.isdir(new.model_path)
+
+
 def test_rejects_keep_their_text_over_a_restart(spark, tables):
     work = tempfile.mkdtemp(prefix="scorer-test-")
     _, model = training.default_model(spark, tables)
