@@ -4,8 +4,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from txrisk.operators.behaviour import FEATURES, behaviour_features
+from txrisk.operators.behaviour import FEATURES, _pieces, behaviour_features
 
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 SCHEMA = "transaction_id long, tx_datetime timestamp, customer_id long, terminal_id long, tx_amount double, tx_fraud int"
@@ -48,3 +49,13 @@ def test_history_matches_a_plain_loop(spark, piece_rows):
 
 def test_no_rows(spark):
     assert behaviour_features(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_history_longer_than_a_piece_is_cut_whatever_time_it_spans(spark):
+    half_year = 180 * 86_400_000_000
+    rows = spark.range(1_000_001).select(
+        F.lit("terminal_id").alias("side"), F.lit(1).alias("key"), F.lit(None).cast("int").alias("moment"),
+        F.when(F.col("id") > 0, half_year).otherwise(0).alias("at"),
+    )
+    piece = _pieces(rows, 1_000_000).first()
+    assert half_year / 2 < piece.width <= half_year

@@ -51,7 +51,8 @@ def _pieces(entries: DataFrame, piece_rows: int) -> DataFrame:
     """Start and width in time of the pieces of each history with over ``piece_rows`` rows."""
     rows = entries.where("moment IS NULL").groupBy(*_HISTORY)
     sizes = rows.agg(F.count("*").alias("rows"), F.min("at").alias("start"), F.max("at").alias("end"))
-    width = F.ceil((F.col("end") - F.col("start") + 1) * piece_rows / F.col("rows"))
+    # Divided first: a span of microseconds times a million rows does not fit a long.
+    width = F.ceil((F.col("end") - F.col("start") + 1) / F.col("rows") * piece_rows)
     return sizes.where(F.col("rows") > piece_rows).select(*_HISTORY, "start", width.alias("width"))
 
 
