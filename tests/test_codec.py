@@ -203,3 +203,14 @@ def test_integers_in_exponent_form_up_to_64_bits(spark):
     df = spark.createDataFrame([(n, body % n) for n in cases], "n string, body string")
     got = {r.n: r.transaction_id for r in validate_requests_frame(df, "body", ["n"]).collect()}
     assert got == cases
+
+
+def test_a_filter_on_accepted_does_not_repeat_the_decoding(spark, capsys):
+    decoded = decode_messages(message_frame(spark, [json.dumps(GOOD), "{"]))
+
+    def reads(df):
+        df.explain()
+        return capsys.readouterr().out.count("try_variant_get")
+
+    plain = reads(decoded.select("accepted", "tx_datetime"))
+    assert 0 < reads(decoded.where("accepted").select("tx_datetime")) <= plain

@@ -146,8 +146,15 @@ def _datetime_check(n: str) -> tuple[Column, Column]:
 
 
 def _finish(staged: DataFrame, keep: list[str], names: list[str], types: dict[str, str]) -> DataFrame:
+    """Typed columns and the first failed check of each row, decoded once.
+
+    The optimizer moves a filter on ``accepted`` below the columns it is made of and
+    would repeat the whole decoding in it, many times per row.  Filters stay above
+    a generator's output.
+    """
     reason = F.coalesce(F.col("_r_doc"), *[F.col(f"_r_{n}") for n in names])
-    with_reason = staged.select(*keep, *[f"_x_{n}" for n in types], reason.alias("reason"))
+    fields = F.struct(*[F.col(f"_x_{n}") for n in types], reason.alias("reason"))
+    with_reason = staged.select(*keep, F.inline(F.array(fields)))
     ok = F.col("reason").isNull()
     return with_reason.select(
         *keep,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.codec import encode_transaction_value
@@ -111,9 +111,9 @@ def message_lateness(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("records"),
         F.max("lateness_seconds").alias("max_lateness_seconds"),
     )
-    total = F.broadcast(tagged.agg(F.count(F.lit(1)).alias("_all")))
-    return per.crossJoin(total).select(
+    accepted = F.sum("records").over(Window.partitionBy(F.lit(0)))  # over one row for each bucket
+    return per.select(
         "bucket", "bucket_start", "records",
-        (F.col("records") / F.col("_all")).alias("share"),
+        (F.col("records") / accepted).alias("share"),
         "max_lateness_seconds",
     )
