@@ -135,3 +135,16 @@ def test_one_version_is_current(spark, tables):
     assert table.read().count() == n
     table.publish(spark.range(3))
     assert table.read().count() == 3
+
+
+def test_drift_reads_each_live_row_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(amount):
+        read.add(1)
+        return amount
+
+    live = frame(spark, [row(i, float(i)) for i in range(20)]).withColumn("tx_amount", counted("tx_amount"))
+    assert len(drift.input_drift(frame(spark, [row(1)]), live).collect()) == 3
+    assert read.value == 20

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.timeparts import hour_utc, month_utc
 from txrisk.operators.ranking import running_totals
+from txrisk.session import materialize
 
 FEATURES = ["tx_amount", "terminal_id", "hour"]
 
@@ -27,17 +28,20 @@ def input_drift(history: DataFrame, live: DataFrame) -> DataFrame:
     Both inputs need tx_datetime, tx_amount and terminal_id without nulls.
 
     Rows are first counted per distinct value; one ordered walk per feature then
-    carries a running total for the history and one for each month.
+    carries a running total for the history and one for each month.  The live rows and
+    the counts are written once, so messages are decoded and the history read one time.
     """
-    live_values = _values(live, month_utc("tx_datetime"))
+    live_values = _values(materialize(live.select("tx_datetime", "tx_amount", "terminal_id")), month_utc("tx_datetime"))
     months = [r["month"] for r in live_values.select("month").distinct().orderBy("month").collect()]
     values = _values(history, F.lit(None).cast("date")).unionByName(live_values)
     parts = {"h": F.col("month").isNull(), **{f"m{i}": F.col("month") == F.lit(m) for i, m in enumerate(months)}}
-    counts = values.groupBy("feature", "value").agg(*[F.count(F.when(c, 1)).alias(p) for p, c in parts.items()])
+    counts = materialize(
+        values.groupBy("feature", "value").agg(*[F.count(F.when(c, 1)).alias(p) for p, c in parts.items()])
+    )
     walked = running_totals(counts, ["feature"], "value", list(parts))
-    sizes = values.groupBy("feature").agg(
-        *[F.count(F.when(c, 1)).alias(f"{p}_n") for p, c in parts.items()],
-        *[F.avg(F.when(c, F.col("value"))).alias(f"{p}_mean") for p, c in parts.items()],
+    sizes = counts.groupBy("feature").agg(
+        *[F.sum(p).alias(f"{p}_n") for p in parts],
+        *[F.try_divide(F.sum(F.when(F.col(p) > 0, F.col("value") * F.col(p))), F.sum(p)).alias(f"{p}_mean") for p in parts],
     )
     both = walked.join(F.broadcast(sizes), "feature")  # one row for each feature
 
