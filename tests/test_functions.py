@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.student import student_t_two_sided_p
 from txrisk.functions.timeparts import hour_utc, month_utc, time_of_day
-from txrisk.functions.uniform import POISSON1_CDF, poisson1_count, uniform
+from txrisk.functions.uniform import POISSON1_CDF, poisson1_count, poisson1_of_digest, uniform
 
 UTC = dt.timezone.utc
 
@@ -77,3 +77,10 @@ def test_student_p_keeps_precision_in_the_tail(spark):
 def test_student_p_null_for_bad_df(spark):
     got = spark.createDataFrame([(1.0, 0), (None, 5)], "t double, df long").select(student_t_two_sided_p("t", "df")).collect()
     assert [r[0] for r in got] == [None, None]
+
+
+def test_poisson_of_a_digest_equals_that_of_its_number(spark):
+    heads = [0, 2**32 - 1] + [math.ceil(v * 2**32) + d for v in POISSON1_CDF for d in (-1, 0, 1)]
+    rows = [(f"{h:08x}" + tail, h / 2**32) for h in heads if h < 2**32 for tail in ("0" * 24, "f" * 24)]
+    df = spark.createDataFrame(rows, "digest string, u double")
+    assert df.where(poisson1_of_digest(F.col("digest")) != poisson1_count("u")).count() == 0

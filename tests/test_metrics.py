@@ -177,3 +177,8 @@ def test_bootstrap_auc_equals_pairwise_counts_over_any_ranges(spark):
             mine = [(s, y, weights.get((r, b, i), 0)) for r, i, s, y in rows if r == run]
             pairs = [((p > q) + (p == q) / 2, v * w) for p, y, v in mine if y for q, z, w in mine if not z]
             assert got[run, b] == pytest.approx(sum(a * w for a, w in pairs) / sum(w for _, w in pairs), rel=1e-12)
+
+
+def test_bootstrap_draws_are_hashed_once(spark, capsys):
+    metrics.bootstrap_weights(obs(spark, [("r", 1, 0.5, 1)]), 3).explain()
+    assert capsys.readouterr().out.count("md5(") == 1
