@@ -181,3 +181,8 @@ def test_stored_topic_as_folder_of_parts(spark, tables):
     read_tx_messages(spark, tables).repartition(3).write.parquet(os.path.join(folder, "tx_messages.parquet"))
     got = streams.message_source(spark, folder)
     assert got.count() == read_tx_messages(spark, tables).count()
+
+
+def test_large_training_tables_get_larger_partitions():
+    counts = [models.training_partitions(n) for n in (0, 50_000, 50_001, 3_000_000, 20_000_000, 120_000_000)]
+    assert counts == [1, 1, 2, 60, 64, 240]
