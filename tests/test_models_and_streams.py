@@ -186,3 +186,31 @@ def test_stored_topic_as_folder_of_parts(spark, tables):
 def test_large_training_tables_get_larger_partitions():
     counts = [models.training_partitions(n) for n in (0, 50_000, 50_001, 3_000_000, 20_000_000, 120_000_000)]
     assert counts == [1, 1, 2, 60, 64, 240]
+
+
+def test_long_tables_are_learnt_from_merged_rows_that_weigh_as_all(spark):
+    # Made-up transactions with few amounts, terminals and hours.
+    i = F.col("id")
+    rows = spark.range(3000).select(
+        i.alias("transaction_id"), F.timestamp_seconds(i % 4 * 21_600).alias("tx_datetime"),
+        (i % 3).alias("terminal_id"), (i % 5 * 10.0).alias("tx_amount"),
+        ((i * i % 7 < 2) | (i % 15 == 1)).cast("int").alias("tx_fraud"),
+    )
+    merged, single = models.training_input(rows, single=500), models.training_input(rows)
+    weight = merged.rows.agg(F.count("*").alias("n"), F.sum("weight").alias("all"), F.max("weight").alias("top")).first()
+    assert weight.n <= 500 + 4 * 3 * 5 * 2 and weight["all"] == 3000 and weight.top <= 6
+    settings = models.GbtSettings(max_depth=3, max_iter=4)
+    a, b = (
+        {r.transaction_id: r.probability for r in models.score(m.fit(settings), rows, keep=["transaction_id"]).collect()}
+        for m in (merged, single)
+    )
+    assert len(set(a.values())) > 2 and a == pytest.approx(b, abs=1e-9)
+
+
+def test_merged_rows_lie_on_the_side_of_each_threshold_that_their_rows_do(spark):
+    rows = spark.range(2000).select((F.col("id") * F.col("id") / 7).alias("x"))
+    points = models._representatives(rows, "x", 31)
+    assert len(points) == 31
+    thresholds = [(a + b) / 2 for a, b in zip(points, points[1:])]
+    for r in rows.select("x", models._nearest(F.col("x"), points).alias("near")).collect():
+        assert [r.x <= t for t in thresholds] == [r.near <= t for t in thresholds]
