@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from txrisk.operators import cleaning, models, sampling
+from txrisk.operators.metrics import auc_from_counts, score_counts
 from txrisk.operators.scoring import scored_messages
 from txrisk.plans import training
 from txrisk.sources.tables import read_tx_messages, scan_transactions
@@ -214,3 +215,19 @@ def test_merged_rows_lie_on_the_side_of_each_threshold_that_their_rows_do(spark)
     thresholds = [(a + b) / 2 for a, b in zip(points, points[1:])]
     for r in rows.select("x", models._nearest(F.col("x"), points).alias("near")).collect():
         assert [r.x <= t for t in thresholds] == [r.near <= t for t in thresholds]
+
+
+def test_validation_rows_that_all_trees_treat_alike_are_scored_once(spark):
+    # Made-up transactions, each with its own amount.
+    i = F.col("id")
+    rows = spark.range(4000).select(
+        i.alias("transaction_id"), F.timestamp_seconds(i % 24 * 3_600).alias("tx_datetime"),
+        (i % 3).alias("terminal_id"), (i * 37 % 4001 / 7.0).alias("tx_amount"),
+        ((i * i % 11 < 3) | (i * 37 % 4001 > 3000)).cast("int").alias("tx_fraud"),
+    )
+    model = models.fit_model(rows, models.GbtSettings(max_depth=3, max_iter=4))
+    alike = models.alike_rows(models._scaled(model, rows), models.told_apart(model))
+    assert alike.count() < 1000 and alike.agg(F.sum("rows")).first()[0] == 4000
+    scores = models.score(model, rows, keep=["tx_fraud"]).select("tx_fraud", F.col("margin").alias("probability"))
+    exact = auc_from_counts(score_counts(scores, []), []).first().auc
+    assert 0.5 < exact < 1 and models._prefix_aucs(model, rows, [4])[4] == pytest.approx(exact, abs=1e-12)
