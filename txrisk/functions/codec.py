@@ -190,7 +190,7 @@ def decode_messages_frame(df: DataFrame, text_col: str, keep: list[str]) -> Data
                 (~typ.isin(_JSON_INTEGER_TYPES), f"{n} is not a 64-bit JSON integer"),
             )
         elif n in ("tx_time_seconds", "tx_time_days"):
-            value = as_long.cast("int")
+            value = as_long.try_cast("int")
             reason = _first_failure(
                 (_missing(n), f"missing {n}"),
                 (~typ.isin(_JSON_INTEGER_TYPES) | ~as_long.between(_INT32_MIN, _INT32_MAX),
