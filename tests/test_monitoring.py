@@ -124,6 +124,13 @@ def test_rearranged_values_are_used_once_whatever_the_partitions(spark):
     assert sum(a == b for a, b in zip(found[0], sorted(rows))) < 50
 
 
+def test_random_order_keys_stay_short_however_wide_the_rows(spark):
+    rows = frame(spark, [row(i, float(i)) for i in range(50)])
+    keys = rows.select(backtest.random_order("salt", rows.columns).alias("k"))
+    assert [f.dataType.simpleString() for f in keys.schema["k"].dataType] == ["double", "bigint"]
+    assert keys.distinct().count() == 50
+
+
 def test_one_version_is_current(spark, tables):
     folder = tempfile.mkdtemp(prefix="published-test-")
     table = PublishedTable(spark, folder)

@@ -60,6 +60,15 @@ def monthly_backtest(rows: DataFrame, settings: models.GbtSettings = models.GbtS
     return table.join(aucs.select("month", "auc"), "month", "left")
 
 
+def random_order(salt: str, columns: list[str]) -> Column:
+    """A key that puts rows in a random order set by ``salt`` and their content.
+
+    Sorting into ranges sends a sample of the keys to the driver, so the key holds a hash
+    of the row instead of its ``columns`` to order rows with the same random number.
+    """
+    return F.struct(uniform(salt, F.concat_ws("|", *columns)).alias("u"), F.xxhash64(*columns).alias("row"))
+
+
 def rearranged(rows: DataFrame, field: str, seed: int = models.DEFAULT_SEED) -> DataFrame:
     """``rows`` with the values of ``field`` dealt out anew at random, each used once.
 
@@ -70,7 +79,7 @@ def rearranged(rows: DataFrame, field: str, seed: int = models.DEFAULT_SEED) ->
     columns = [c for c in TRANSACTION_COLUMNS if c in rows.columns]
 
     def numbered(order: str, kept: list[str]) -> DataFrame:
-        key = F.struct(uniform(f"{order}:{field}:{seed}", F.concat_ws("|", *columns)).alias("u"), *columns)
+        key = random_order(f"{order}:{field}:{seed}", columns)
         ordered = rows.select(*kept, key.alias("order"), F.lit(1).alias("number"))
         return running_totals(ordered, [], "order", ["number"]).drop("order", "number")
 
