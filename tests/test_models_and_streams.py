@@ -231,3 +231,12 @@ def test_validation_rows_that_all_trees_treat_alike_are_scored_once(spark):
     scores = models.score(model, rows, keep=["tx_fraud"]).select("tx_fraud", F.col("margin").alias("probability"))
     exact = auc_from_counts(score_counts(scores, []), []).first().auc
     assert 0.5 < exact < 1 and models._prefix_aucs(model, rows, [4])[4] == pytest.approx(exact, abs=1e-12)
+
+
+def test_values_find_their_place_among_very_many_thresholds(spark):
+    bounds = [i + 0.5 for i in range(3000)]
+    placed = models._in_range(F.col("id"), bounds, [*bounds, float("inf")])
+    found = spark.range(-1, 3002).select("id", placed.alias("bound")).collect()
+    assert all(r.bound == (max(r.id, 0) + 0.5 if r.id < 3000 else float("inf")) for r in found)
+    nearest = spark.range(9).select("id", models._nearest(F.col("id"), [0.0, 2.0, 4.0, 6.0]).alias("p")).collect()
+    assert all(r.p == min(r.id - r.id % 2, 6) for r in nearest)
